@@ -2,8 +2,9 @@
 
 A date is ``M/D/YYYY`` (month and day with one or two digits) or ``YYYY-MM-DD``; a time is
 ``H:MM:SS`` (hour with one or two digits). Nothing else may be in the text (a leading space
-makes it unreadable) and the result must be a real calendar time. Parsing is done with
-regular expressions and ``try_make_timestamp_ntz``, so it never depends on the session
+makes it unreadable) and the result must be a real calendar time. The shape is checked with
+one anchored regular expression per text; the fields are then cut with plain substring
+functions and assembled by ``try_make_timestamp_ntz``, so parsing never depends on the session
 time zone and never raises on bad text.
 """
 
@@ -13,40 +14,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted spellings of the device date and time.
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+CLOCK_TIME = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 
 
 def date_parts(date_text: Column) -> tuple[Column, Column, Column]:
     """(year, month, day) of a date text, null when it matches neither spelling."""
     us = date_text.rlike(US_DATE)
     iso = date_text.rlike(ISO_DATE)
-    year = F.when(us, _part(date_text, US_DATE, 3)).when(iso, _part(date_text, ISO_DATE, 1))
-    month = F.when(us, _part(date_text, US_DATE, 1)).when(iso, _part(date_text, ISO_DATE, 2))
-    day = F.when(us, _part(date_text, US_DATE, 2)).when(iso, _part(date_text, ISO_DATE, 3))
+    year = (F.when(us, F.substring_index(date_text, "/", -1))
+            .when(iso, F.substring(date_text, 1, 4))).cast("int")
+    month = (F.when(us, F.substring_index(date_text, "/", 1))
+             .when(iso, F.substring(date_text, 6, 2))).cast("int")
+    day = (F.when(us, F.substring_index(F.substring_index(date_text, "/", 2), "/", -1))
+           .when(iso, F.substring(date_text, 9, 2))).cast("int")
     return year, month, day
 
 
-def parse_device_date(date_text: Column) -> Column:
-    """DATE of a device date text, null when unreadable or not a real date."""
-    y, m, d = date_parts(date_text)
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.to_date(ts)
-
-
 def time_parts(time_text: Column) -> tuple[Column, Column, Column]:
     ok = time_text.rlike(CLOCK_TIME)
-    h = F.when(ok, _part(time_text, CLOCK_TIME, 1))
-    mi = F.when(ok, _part(time_text, CLOCK_TIME, 2))
-    s = F.when(ok, _part(time_text, CLOCK_TIME, 3))
+    h = F.when(ok, F.substring_index(time_text, ":", 1)).cast("int")
+    mi = F.when(ok, F.substring(time_text, -5, 2)).cast("int")
+    s = F.when(ok, F.substring(time_text, -2, 2)).cast("int")
     return h, mi, s
 
 
+def parse_device_date(date_text: Column) -> Column:
+    """DATE of a device date text, null when unreadable or not a real date."""
+    y, m, d = date_parts(date_text)
+    return F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+
+
 def time_is_valid(time_text: Column) -> Column:
     h, mi, s = time_parts(time_text)
     return F.coalesce((h <= 23) & (mi <= 59) & (s <= 59), F.lit(False))
@@ -56,10 +55,7 @@ def parse_device_ts(date_text: Column, time_text: Column) -> Column:
     """TIMESTAMP_NTZ of a device date and time, null when either is unreadable."""
     y, m, d = date_parts(date_text)
     h, mi, s = time_parts(time_text)
-    return F.when(
-        time_is_valid(time_text),
-        F.try_make_timestamp_ntz(y, m, d, h, mi, s.cast("decimal(16,6)")),
-    )
+    return F.when((h <= 23) & (mi <= 59) & (s <= 59), F.try_make_timestamp_ntz(y, m, d, h, mi, s))
 
 
 def unreadable_reason(date_text: Column, time_text: Column) -> Column:

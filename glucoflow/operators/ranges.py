@@ -37,7 +37,8 @@ def mode_switch_times(events: DataFrame, patients: DataFrame | None = None, mark
 
 def daily_row_counts(readings: DataFrame) -> DataFrame:
     """Readings per patient and calendar day, with and without glucose."""
-    return (readings.groupBy("patient_id", F.to_date("ts").alias("cal_day"))
+    day = F.col("cal_day") if "cal_day" in readings.columns else F.to_date("ts").alias("cal_day")
+    return (readings.groupBy("patient_id", day)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("glucose").alias("n_glucose")))
 
 
@@ -54,8 +55,12 @@ def invalid_days(daily: DataFrame, switches: DataFrame, lo: int = MIN_DAY_ROWS,
 
 
 def interpolate_readings(readings: DataFrame) -> DataFrame:
-    """Readings with glucose filled linearly by position (``seq``); adds ``filled``."""
-    out = fill_linear(readings, "patient_id", "seq", "glucose", F.to_date("ts"), out="_g")
+    """Readings with glucose filled linearly by position (``seq``); adds ``filled``.
+
+    Uses the ``cal_day`` column as chunk when present (keeping the partitioning of cleaning).
+    """
+    chunk = "cal_day" if "cal_day" in readings.columns else F.to_date("ts")
+    out = fill_linear(readings, "patient_id", "seq", "glucose", chunk, out="_g")
     return (out.withColumn("filled", F.col("glucose").isNull() & F.col("_g").isNotNull())
             .withColumn("glucose", F.col("_g")).drop("_g"))
 
@@ -66,10 +71,11 @@ def classify_readings(readings: DataFrame, switches: DataFrame, bad_days: DataFr
     Bad days are removed first; the rest are renumbered and interpolated by that new position,
     so a dropped day does not stretch the gap it leaves.
     """
-    kept = readings.withColumn("cal_day", F.to_date("ts")).join(
-        bad_days.select("patient_id", "cal_day"), ["patient_id", "cal_day"], "left_anti")
-    kept = number_rows(kept, "patient_id", [F.col("seq")], F.col("cal_day"), out="_pos")
-    filled = fill_linear(kept, "patient_id", "_pos", "glucose", F.col("cal_day"), out="_g")
+    if "cal_day" not in readings.columns:
+        readings = readings.withColumn("cal_day", F.to_date("ts"))
+    kept = readings.join(bad_days.select("patient_id", "cal_day"), ["patient_id", "cal_day"], "left_anti")
+    kept = number_rows(kept, "patient_id", [F.col("seq")], "cal_day", out="_pos")
+    filled = fill_linear(kept, "patient_id", "_pos", "glucose", "cal_day", out="_g")
     sw = switches.select("patient_id", "switch_ts")
     mode = F.when(F.col("switch_ts").isNull() | (F.col("ts") <= F.col("switch_ts")), F.lit("manual")).otherwise(F.lit("auto"))
     return (filled.join(sw, "patient_id", "left")

@@ -23,13 +23,22 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def number_rows(df: DataFrame, keys, order: Sequence[Column], chunk: Column, out: str = "seq") -> DataFrame:
+def _chunked(df: DataFrame, chunk) -> tuple[DataFrame, str, bool]:
+    """Use an existing chunk column by name (keeps its partitioning), or add one from an expression."""
+    if isinstance(chunk, str):
+        return df, chunk, False
+    return df.withColumn(CHUNK, chunk), CHUNK, True
+
+
+def number_rows(df: DataFrame, keys, order: Sequence[Column], chunk, out: str = "seq") -> DataFrame:
     """Add ``out``: the 0-based position of each row in its key's ``order``.
 
-    ``chunk`` must be monotone in ``order`` (rows of an earlier chunk come first).
+    ``chunk`` (a column name, or an expression) must be monotone in ``order`` (rows of an
+    earlier chunk come first). Passing an existing column keeps the (key, chunk) partitioning
+    for later chunked operations.
     """
     keys = _keys(keys)
-    d = df.withColumn(CHUNK, chunk)
+    d, CHUNK, added = _chunked(df, chunk)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w) - 1)
     counts = d.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
@@ -38,11 +47,11 @@ def number_rows(df: DataFrame, keys, order: Sequence[Column], chunk: Column, out
     return (
         d.join(offsets, [*keys, CHUNK])
         .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_rn", "_off", CHUNK)
+        .drop("_rn", "_off", *([CHUNK] if added else []))
     )
 
 
-def fill_linear(df: DataFrame, keys, pos: str, value: str, chunk: Column, out: str | None = None) -> DataFrame:
+def fill_linear(df: DataFrame, keys, pos: str, value: str, chunk, out: str | None = None) -> DataFrame:
     """Fill missing ``value`` by linear interpolation over the position column ``pos``.
 
     Between present values at positions a < p < b the value is v_a + (v_b - v_a) * (p - a) / (b - a);
@@ -51,7 +60,7 @@ def fill_linear(df: DataFrame, keys, pos: str, value: str, chunk: Column, out: s
     """
     keys = _keys(keys)
     out = out or value
-    d = df.withColumn(CHUNK, chunk)
+    d, CHUNK, added = _chunked(df, chunk)
     present = F.when(F.col(value).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(value).alias("v")))
     up = Window.partitionBy(*keys, CHUNK).orderBy(F.col(pos)).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(*keys, CHUNK).orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -67,16 +76,16 @@ def fill_linear(df: DataFrame, keys, pos: str, value: str, chunk: Column, out: s
     q = F.coalesce(F.col("_next"), F.col("_after"))
     between = p["v"] + (q["v"] - p["v"]) * (F.col(pos) - p["p"]) / (q["p"] - p["p"])
     filled = F.coalesce(F.col(value), between, p["v"], q["v"])
-    return d.withColumn(out, filled).drop("_prev", "_next", "_before", "_after", CHUNK)
+    return d.withColumn(out, filled).drop("_prev", "_next", "_before", "_after", *([CHUNK] if added else []))
 
 
-def next_in_order(df: DataFrame, keys, order: Sequence[str], chunk: Column, carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+def next_in_order(df: DataFrame, keys, order: Sequence[str], chunk, carry: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the next row in ``order``.
 
     The last row of a key gets nulls. ``order`` columns must make the order total.
     """
     keys = _keys(keys)
-    d = df.withColumn(CHUNK, chunk)
+    d, CHUNK, added = _chunked(df, chunk)
     fields = list(dict.fromkeys([*order, *carry]))
     row = F.struct(*[F.col(c) for c in fields])
     w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order])
@@ -88,7 +97,7 @@ def next_in_order(df: DataFrame, keys, order: Sequence[str], chunk: Column, carr
     nx = F.coalesce(F.col("_nx"), F.col("_nchunk"))
     for c in carry:
         d = d.withColumn(prefix + c, nx[c])
-    return d.drop("_nx", "_nchunk", CHUNK)
+    return d.drop("_nx", "_nchunk", *([CHUNK] if added else []))
 
 
 def count_before(series: DataFrame, probes: DataFrame, keys, ts: str, probe_id: Sequence[str],

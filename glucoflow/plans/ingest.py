@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucoflow.session import cut_lineage
 from glucoflow.sources import exports
 from glucoflow.sources.tables import read_table
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.clean_readings(read_table(spark, data_dir, "cgm_rows"))
+def readings(spark: SparkSession, data_dir: str, keep_day: bool = False, materialize: bool = False) -> DataFrame:
+    """Clean readings; ``keep_day`` keeps the ``cal_day`` chunk column, ``materialize`` checkpoints
+    the table so jobs that read it several times compute it once."""
+    r = exports.clean_readings(read_table(spark, data_dir, "cgm_rows"), keep_day=keep_day)
+    return cut_lineage(r) if materialize else r
 
 
-def pump_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.clean_pump_events(read_table(spark, data_dir, "pump_rows"))
+def pump_events(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    e = exports.clean_pump_events(read_table(spark, data_dir, "pump_rows"))
+    return cut_lineage(e) if materialize else e
 
 
 def cgm_readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,10 @@ def interpolated_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept readings with pump mode, part of day and glucose bands."""
-    r = readings(spark, data_dir)
-    return ranges.classify_readings(r, _switches(spark, data_dir), _bad_days(spark, data_dir, r))
+    r = readings(spark, data_dir, keep_day=True, materialize=True)
+    sw = ranges.mode_switch_times(pump_events(spark, data_dir))
+    bad = ranges.invalid_days(ranges.daily_row_counts(r), sw)
+    return ranges.classify_readings(r, sw, bad)
 
 
 def days_per_mode(spark: SparkSession, data_dir: str) -> DataFrame:

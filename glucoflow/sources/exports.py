@@ -9,7 +9,7 @@ map-side combining, so a reading copied many times never gathers its copies in o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucoflow.functions.devicetime import nan_to_null, parse_device_ts, unreadable_reason
@@ -20,10 +20,8 @@ PUMP_VALUE_COLUMNS = ("carbs", "bolus", "delivered", "basal_rate", "alarm")
 
 
 def with_device_time(lines: DataFrame) -> DataFrame:
-    """Add ``ts`` (null when unreadable) and ``bad_reason`` ('date', 'time' or null)."""
-    return lines.withColumn("ts", parse_device_ts(F.col("date_text"), F.col("time_text"))).withColumn(
-        "bad_reason", unreadable_reason(F.col("date_text"), F.col("time_text"))
-    )
+    """Add ``ts`` (null when unreadable)."""
+    return lines.withColumn("ts", parse_device_ts(F.col("date_text"), F.col("time_text")))
 
 
 def quarantine(lines: DataFrame, source: str) -> DataFrame:
@@ -39,7 +37,7 @@ def cgm_lines(cgm_rows: DataFrame) -> DataFrame:
     """Readable sensor lines in canonical names, NaN as null."""
     return (
         with_device_time(cgm_rows)
-        .where(F.col("bad_reason").isNull())
+        .where(F.col("ts").isNotNull())
         .select(
             "patient_id", "ts",
             nan_to_null(F.col("sensor_glucose")).alias("glucose"),
@@ -53,7 +51,7 @@ def pump_lines(pump_rows: DataFrame) -> DataFrame:
     """Readable pump lines in canonical names, NaN as null; alarm text kept byte for byte."""
     return (
         with_device_time(pump_rows)
-        .where(F.col("bad_reason").isNull())
+        .where(F.col("ts").isNotNull())
         .select(
             "patient_id", "ts",
             nan_to_null(F.col("carb_input_g")).alias("carbs"),
@@ -66,33 +64,36 @@ def pump_lines(pump_rows: DataFrame) -> DataFrame:
 
 
 def collapse_copies(lines: DataFrame, value_cols, carry=("upload_id",)) -> DataFrame:
-    """One row per distinct (patient_id, ts, *value_cols), nulls equal, keeping the earliest copy.
+    """One row per distinct (patient_id, ts, *value_cols), nulls equal, keeping the earliest copy,
+    numbered per patient by ``seq``; adds ``cal_day``.
 
     The earliest copy is the least (received_at, upload_id); within one upload the line latest in
-    the file (largest row_index, i.e. oldest in file order) is taken. ``min`` of a struct is a
-    partial aggregate, so copies are combined on the map side before the shuffle.
+    the file (largest row_index, i.e. oldest in file order) is taken.
+
+    Two steps keep this cheap and skew-proof. First, exact copies inside one upload (files
+    ingested twice) are combined by a hash aggregation with map-side combining, so a line
+    copied many times never gathers in one task. Then the rows are partitioned by
+    (patient_id, cal_day) - the partitioning every later per-day scan wants - and the earliest
+    upload's copy of each reading is picked inside those partitions.
     """
-    first = F.min(F.struct(
-        F.col("received_at").alias("received_at"),
-        F.col("upload_id").alias("upload_id"),
-        (-F.col("row_index")).alias("neg_row_index"),
-        *[F.col(c).alias(c) for c in carry if c != "upload_id"],
-    )).alias("_copy")
-    g = lines.groupBy("patient_id", "ts", *value_cols).agg(first)
-    return g.select(
-        "patient_id", "ts", *value_cols,
-        *[F.col("_copy")[c].alias(c) for c in carry],
-        F.col("_copy.received_at").alias("copy_received_at"),
-        (-F.col("_copy.neg_row_index")).alias("copy_row_index"),
-    )
+    keys = ["patient_id", "ts", *value_cols]
+    extra = [c for c in carry if c != "upload_id"]
+    per_upload = lines.groupBy(*keys, "received_at", "upload_id").agg(
+        F.max("row_index").alias("copy_row_index"), *[F.max(c).alias(c) for c in extra])
+    by_day = per_upload.withColumn("cal_day", F.to_date("ts")).repartition("patient_id", "cal_day")
+    first = Window.partitionBy("patient_id", "cal_day", *keys[1:]).orderBy(
+        "received_at", "upload_id", F.col("copy_row_index").desc())
+    picked = by_day.withColumn("_copy_rank", F.row_number().over(first)).where(F.col("_copy_rank") == 1)
+    return picked.select(*keys, *carry, F.col("received_at").alias("copy_received_at"), "copy_row_index", "cal_day")
 
 
 def _sequence(distinct_rows: DataFrame) -> DataFrame:
+    """Number rows per patient by ts, then the kept copy's received_at, upload_id, row_index descending."""
     order = [F.col("ts"), F.col("copy_received_at"), F.col("upload_id"), F.col("copy_row_index").desc()]
-    return number_rows(distinct_rows, "patient_id", order, F.to_date("ts"), out="seq")
+    return number_rows(distinct_rows, "patient_id", order, "cal_day", out="seq")
 
 
-def clean_readings(cgm_rows: DataFrame, keep_copy_fields: bool = False) -> DataFrame:
+def clean_readings(cgm_rows: DataFrame, keep_copy_fields: bool = False, keep_day: bool = False) -> DataFrame:
     """One row per distinct reading per patient, numbered by ``seq`` in time order.
 
     Columns: patient_id, seq, ts, glucose, isig, sensor_event, upload_id, clinic_id.
@@ -103,10 +104,12 @@ def clean_readings(cgm_rows: DataFrame, keep_copy_fields: bool = False) -> DataF
     cols = ["patient_id", "seq", "ts", "glucose", "isig", "sensor_event", "upload_id", "clinic_id"]
     if keep_copy_fields:
         cols += ["copy_received_at", "copy_row_index"]
+    if keep_day:
+        cols += ["cal_day"]
     return out.select(*cols)
 
 
-def clean_pump_events(pump_rows: DataFrame, keep_copy_fields: bool = False) -> DataFrame:
+def clean_pump_events(pump_rows: DataFrame, keep_copy_fields: bool = False, keep_day: bool = False) -> DataFrame:
     """One row per distinct pump event per patient, numbered by ``seq`` in time order.
 
     Columns: patient_id, seq, ts, carbs, bolus, delivered, basal_rate, alarm, upload_id.
@@ -116,6 +119,8 @@ def clean_pump_events(pump_rows: DataFrame, keep_copy_fields: bool = False) -> D
     cols = ["patient_id", "seq", "ts", "carbs", "bolus", "delivered", "basal_rate", "alarm", "upload_id"]
     if keep_copy_fields:
         cols += ["copy_received_at", "copy_row_index"]
+    if keep_day:
+        cols += ["cal_day"]
     return out.select(*cols)
 
 
