@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,7 +14,7 @@ from glucoflow.operators import detection as det
 from glucoflow.operators import quality as q
 from glucoflow.operators import scaling
 from glucoflow.plans import meals
-from glucoflow.session import cut_lineage, scratch_path
+from glucoflow.session import cut_lineage, path_exists, scratch_path
 from glucoflow.sources.tables import read_table
 from glucoflow.sources.textio import write_lines
 
@@ -120,7 +119,7 @@ def score_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
 
 def meal_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Score every submitted window with the saved detector (trained first when ``model_dir`` holds none)."""
-    if model_dir and os.path.exists(os.path.join(model_dir, "metadata")):
+    if model_dir and path_exists(spark, model_dir.rstrip("/") + "/metadata"):
         path = model_dir
     else:
         _, path, _ = train_and_save(spark, data_dir, model_dir)

@@ -87,6 +87,11 @@ def collapse_copies(lines: DataFrame, value_cols, carry=("upload_id",)) -> DataF
     return picked.select(*keys, *carry, F.col("received_at").alias("copy_received_at"), "copy_row_index", "cal_day")
 
 
+def number_copies(distinct_rows: DataFrame) -> DataFrame:
+    """Number collapsed rows per patient (``seq``) in the order of a full clean."""
+    return _sequence(distinct_rows)
+
+
 def _sequence(distinct_rows: DataFrame) -> DataFrame:
     """Number rows per patient by ts, then the kept copy's received_at, upload_id, row_index descending."""
     order = [F.col("ts"), F.col("copy_received_at"), F.col("upload_id"), F.col("copy_row_index").desc()]
