@@ -97,8 +97,13 @@ def daily_band_counts(classified: DataFrame, by_part: bool = False) -> DataFrame
 
 
 def days_per_mode(classified: DataFrame) -> DataFrame:
-    return (classified.groupBy("patient_id", "mode", F.to_date("ts").alias("cal_day")).agg()
-            .groupBy("patient_id", "mode").agg(F.count(F.lit(1)).alias("days")))
+    """Distinct calendar days per patient and mode.
+
+    Two-level count: the first groupBy collapses readings to one row per patient-day
+    (map-side combined), so the second only counts days.
+    """
+    days = classified.select("patient_id", "mode", F.to_date("ts").alias("cal_day")).distinct()
+    return days.groupBy("patient_id", "mode").agg(F.count(F.lit(1)).cast("long").alias("days"))
 
 
 def time_in_range(classified: DataFrame, per_day: int = READINGS_PER_DAY) -> DataFrame:

@@ -145,3 +145,103 @@ counted AS (
 SELECT g.patient_id, g.mode, g.day_part, g.band, CAST(coalesce(c.n, 0) AS BIGINT) AS n, CAST(g.days AS BIGINT) AS days,
        CAST(100 AS DOUBLE) * coalesce(c.n, 0) / (288 * g.days) AS pct
 FROM grid g LEFT JOIN counted c USING (patient_id, mode, day_part, band)"""
+
+DAILY_ROW_COUNTS_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT patient_id, CAST(ts AS DATE) AS cal_day, count(*) AS n_rows, count(glucose) AS n_glucose
+FROM readings GROUP BY ALL"""
+
+INVALID_DAYS_SQL = "WITH " + CLEAN_READINGS_CTE + "," + CLEAN_PUMP_CTE + "," + SWITCH_CTE + """,
+day_counts AS (
+  SELECT patient_id, CAST(ts AS DATE) AS cal_day, count(*) AS n_rows FROM readings GROUP BY ALL)
+SELECT d.patient_id, d.cal_day, d.n_rows,
+       CASE WHEN d.n_rows < 263 THEN 'short' WHEN d.n_rows > 288 THEN 'long' ELSE 'switch' END AS reason
+FROM day_counts d LEFT JOIN switches s USING (patient_id)
+WHERE d.n_rows < 263 OR d.n_rows > 288 OR d.cal_day = CAST(s.switch_ts AS DATE)"""
+
+DAYS_PER_MODE_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT patient_id, mode, CAST(count(DISTINCT CAST(ts AS DATE)) AS BIGINT) AS days FROM classified GROUP BY ALL"""
+
+DAILY_BAND_COUNTS_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT patient_id, CAST(ts AS DATE) AS cal_day, mode, count(*) AS n,
+       count(*) FILTER (WHERE above_180) AS above_180, count(*) FILTER (WHERE above_250) AS above_250,
+       count(*) FILTER (WHERE in_70_180) AS in_70_180, count(*) FILTER (WHERE in_70_150) AS in_70_150,
+       count(*) FILTER (WHERE below_70) AS below_70, count(*) FILTER (WHERE below_54) AS below_54
+FROM classified GROUP BY ALL"""
+
+# Meals, anchors and windows: the next meal by a self-join on the least later (ts, seq), and the
+# window by a plain range join of each anchor with all of its patient's interpolated readings.
+_MEALS = """
+meals AS (
+  SELECT patient_id, seq, ts, carbs, bolus FROM pump_events
+  WHERE carbs IS NOT NULL AND carbs <> 0 {extra}),
+next_meal AS (
+  SELECT a.patient_id, a.seq, min(b.ts) AS next_ts
+  FROM meals a JOIN meals b ON a.patient_id = b.patient_id AND (b.ts > a.ts OR (b.ts = a.ts AND b.seq > a.seq))
+  GROUP BY ALL),
+anchors AS (
+  SELECT m.patient_id, m.seq AS anchor_seq, m.ts AS anchor_ts, n.next_ts, m.carbs, m.bolus
+  FROM meals m JOIN next_meal n USING (patient_id, seq)
+  WHERE n.next_ts >= m.ts + INTERVAL {gap} MINUTE)"""
+
+_MEAL_WINDOWS = """,
+matched AS (
+  SELECT a.patient_id, a.anchor_seq, r.seq, r.ts, r.glucose_filled AS glucose,
+         count(*) OVER (PARTITION BY a.patient_id, a.anchor_seq) AS n_matched,
+         row_number() OVER (PARTITION BY a.patient_id, a.anchor_seq ORDER BY r.ts DESC, r.seq DESC) AS from_end
+  FROM anchors a JOIN interpolated r ON r.patient_id = a.patient_id
+   AND r.ts BETWEEN a.anchor_ts - INTERVAL 30 MINUTE AND a.anchor_ts + INTERVAL 120 MINUTE),
+windows AS (
+  SELECT m.patient_id, m.anchor_seq, a.anchor_ts, a.carbs, a.bolus, CAST(max(m.n_matched) AS BIGINT) AS n_matched,
+         list(m.glucose ORDER BY m.ts, m.seq) AS window_values, count(m.glucose) AS n_present, count(*) AS n_kept
+  FROM matched m JOIN anchors a USING (patient_id, anchor_seq)
+  WHERE m.from_end <= 30 GROUP BY m.patient_id, m.anchor_seq, a.anchor_ts, a.carbs, a.bolus
+  HAVING count(*) = 30 AND count(m.glucose) = 30)"""
+
+
+def _meal_chain(require_bolus: bool, gap: int = 120) -> str:
+    extra = "AND bolus IS NOT NULL" if require_bolus else ""
+    return CLEAN_READINGS_CTE + "," + CLEAN_PUMP_CTE + "," + INTERPOLATED_CTE + "," + _MEALS.format(extra=extra, gap=gap)
+
+
+MEAL_EVENTS_SQL = "WITH " + CLEAN_PUMP_CTE + "," + _MEALS.format(extra="", gap=120) + "\nSELECT * FROM meals"
+
+MEAL_ANCHORS_SQL = "WITH " + CLEAN_PUMP_CTE + "," + _MEALS.format(extra="", gap=120) + "\nSELECT * FROM anchors"
+
+NO_MEAL_ANCHORS_SQL = "WITH " + CLEAN_PUMP_CTE + "," + _MEALS.format(extra="", gap=240) + "\nSELECT * FROM anchors"
+
+MEAL_WINDOWS_SQL = "WITH " + _meal_chain(False) + _MEAL_WINDOWS + """
+SELECT patient_id, anchor_seq, anchor_ts, carbs, bolus, n_matched, window_values FROM windows"""
+
+# Dose rules: bins from the least value of any dosed meal window, half-up rounding of the dose.
+_TRANSACTIONS = _MEAL_WINDOWS + """,
+origin AS (SELECT min(list_min(window_values)) AS o FROM windows),
+tx AS (
+  SELECT w.patient_id, w.anchor_seq,
+         CAST(greatest(1, ceil((list_max(w.window_values) - o.o) / 20)) AS BIGINT) AS b_max,
+         CAST(greatest(1, ceil((w.window_values[6] - o.o) / 20)) AS BIGINT) AS b_meal,
+         CAST(CASE WHEN w.bolus >= 0 THEN floor(w.bolus + 0.5) ELSE ceil(w.bolus - 0.5) END AS BIGINT) AS i_bolus
+  FROM windows w, origin o),
+triples AS (SELECT b_max, b_meal, i_bolus, count(*) AS n FROM tx GROUP BY ALL),
+pairs AS (SELECT b_max, b_meal, count(*) AS antecedent_n FROM tx GROUP BY ALL),
+rules AS (
+  SELECT t.b_max, t.b_meal, t.i_bolus, CAST(t.n AS BIGINT) AS n, CAST(p.antecedent_n AS BIGINT) AS antecedent_n,
+         t.n / p.antecedent_n AS confidence
+  FROM triples t JOIN pairs p USING (b_max, b_meal))"""
+
+MEAL_TRANSACTIONS_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + "\nSELECT * FROM tx"
+
+ITEMSET_COUNTS_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + "\nSELECT b_max, b_meal, i_bolus, n, antecedent_n FROM rules"
+
+DOSE_RULE_CONFIDENCE_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + "\nSELECT * FROM rules"
+
+MOST_FREQUENT_ITEMSETS_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + """
+SELECT b_max, b_meal, i_bolus, n, printf('(%d, %d, %d)', b_max, b_meal, i_bolus) AS itemset
+FROM rules WHERE n = (SELECT max(n) FROM rules)"""
+
+TOP_CONFIDENCE_RULES_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + """
+SELECT b_max, b_meal, i_bolus, confidence, printf('{%d,%d} -> %d', b_max, b_meal, i_bolus) AS rule
+FROM rules WHERE confidence = (SELECT max(confidence) FROM rules)"""
+
+ANOMALOUS_DOSE_RULES_SQL = "WITH " + _meal_chain(True) + _TRANSACTIONS + """
+SELECT b_max, b_meal, i_bolus, confidence, printf('{%d,%d} -> %d', b_max, b_meal, i_bolus) AS rule
+FROM rules WHERE confidence < 0.15"""
