@@ -1,7 +1,7 @@
 """Feature scaling and principal components fitted over a whole table.
 
-Statistics are one-row aggregates, applied through scalar subqueries (Spark merges those over
-the same input into one pass), so scaling is a projection with no join. Principal components
+Statistics for all columns come from one aggregation pass (a single bounded row reaches the
+driver), and are applied as literals, so scaling is a projection with no join. Principal components
 come from MLlib's PCA, which builds the d x d covariance with a distributed aggregation and
 only decomposes that small matrix on the driver.
 """
@@ -16,26 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _column_stats(df: DataFrame, cols: Sequence[str], stats) -> dict:
+    """One aggregation pass over ``df`` for every (stat, column); returns {(name, col): value}."""
+    exprs = [fn(F.col(c).cast("double")).alias(f"{name}__{c}") for c in cols for name, fn in stats]
+    row = df.agg(*exprs).first()
+    return {(name, c): row[f"{name}__{c}"] for c in cols for name, _ in stats}
+
+
 def mean_normalize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """x' = (x - mean) / (max - min) per column over all rows; a constant column gives 0."""
-    out = df
+    st = _column_stats(df, cols, [("mean", F.avg), ("lo", F.min), ("hi", F.max)])
+    out = {}
     for c in cols:
+        mean, lo, hi = st[("mean", c)], st[("lo", c)], st[("hi", c)]
         x = F.col(c).cast("double")
-        mean = df.select(F.avg(x)).scalar()
-        span = df.select(F.max(x) - F.min(x)).scalar()
-        out = out.withColumn(c, F.when(span == 0, F.lit(0.0)).otherwise((x - mean) / span))
-    return out
+        span = (hi - lo) if hi is not None and lo is not None else None
+        out[c] = F.lit(0.0) if not span else (x - F.lit(mean)) / F.lit(span)
+    return df.withColumns(out)
 
 
 def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """x' = (x - mean) / population standard deviation over all rows; a constant column gives 0."""
-    out = df
+    st = _column_stats(df, cols, [("mean", F.avg), ("sd", F.stddev_pop)])
+    out = {}
     for c in cols:
+        mean, sd = st[("mean", c)], st[("sd", c)]
         x = F.col(c).cast("double")
-        mean = df.select(F.avg(x)).scalar()
-        sd = df.select(F.stddev_pop(x)).scalar()
-        out = out.withColumn(c, F.when(sd == 0, F.lit(0.0)).otherwise((x - mean) / sd))
-    return out
+        out[c] = F.lit(0.0) if not sd else (x - F.lit(mean)) / F.lit(sd)
+    return df.withColumns(out)
 
 
 def principal_components(df: DataFrame, cols: Sequence[str], k: int, width: int | None = None,
