@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNING_POINT = "struct<delta:double,idx:int>"
@@ -27,13 +27,17 @@ def slopes(values: Column) -> Column:
 
 def turning_points(values: Column) -> Column:
     """Each i >= 1 where (s[i] > 0) differs from (s[i-1] > 0), as struct(delta = s[i] - s[i-1], idx = i)."""
-    s = slopes(values)
-    ns = F.size(s)
-    idx = F.when(ns >= 2, F.sequence(F.lit(1), ns - 1)).otherwise(F.array().cast("array<int>"))
-    pts = F.transform(idx, lambda i: F.struct(
-        (F.element_at(s, i + 1) - F.element_at(s, i)).alias("delta"),
-        i.cast("int").alias("idx"),
-        ((F.element_at(s, i + 1) > 0) != (F.element_at(s, i) > 0)).alias("turn"),
+    return turning_points_of_slopes(slopes(values))
+
+
+def turning_points_of_slopes(s: Column) -> Column:
+    """Turning points of a slope array: one pass over (s[i], s[i-1]) pairs, no per-element lookups."""
+    n = F.greatest(F.size(s) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(s, 2, n), F.slice(s, 1, n), lambda a, b: F.struct(a.alias("cur"), b.alias("prev")))
+    pts = F.transform(pairs, lambda p, i: F.struct(
+        (p["cur"] - p["prev"]).alias("delta"),
+        (i + 1).cast("int").alias("idx"),
+        ((p["cur"] > 0) != (p["prev"] > 0)).alias("turn"),
     ))
     return F.transform(F.filter(pts, lambda p: p["turn"]),
                        lambda p: F.struct(p["delta"].alias("delta"), p["idx"].alias("idx")))
@@ -41,7 +45,11 @@ def turning_points(values: Column) -> Column:
 
 def top_turning_points(points: Column, k: int = TOP_TURNING_POINTS) -> list[Column]:
     """delta_j, idx_j for the k largest points by (delta, idx) descending; missing places are (0, 0)."""
-    ranked = F.sort_array(points, asc=False)
+    return top_of_ranked_points(F.sort_array(points, asc=False), k)
+
+
+def top_of_ranked_points(ranked: Column, k: int = TOP_TURNING_POINTS) -> list[Column]:
+    """delta_j, idx_j of the first k points of an array already sorted descending, padded with (0, 0)."""
     out = []
     for j in range(1, k + 1):
         p = F.try_element_at(ranked, F.lit(j))
@@ -60,16 +68,20 @@ def fourier_magnitudes(values: Column) -> Column:
         terms = F.transform(values, lambda v, j: F.struct(
             (v * F.cos(F.lit(two_pi) * j * k / n)).alias("re"),
             (v * F.sin(F.lit(two_pi) * j * k / n)).alias("im")))
-        re = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t["re"])
-        im = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t["im"])
-        return F.hypot(re, im)
+        zero = F.struct(F.lit(0.0).alias("re"), F.lit(0.0).alias("im"))
+        return F.aggregate(terms, zero,
+                           lambda acc, t: F.struct((acc["re"] + t["re"]).alias("re"), (acc["im"] + t["im"]).alias("im")),
+                           lambda acc: F.hypot(acc["re"], acc["im"]))
 
     return F.transform(ks, magnitude)
 
 
 def spectral_peaks(values: Column, ranks=SPECTRAL_RANKS) -> list[Column]:
     """fft_r: the r-th largest Fourier magnitude (repeats kept), null when the window is too short."""
-    ordered = F.sort_array(fourier_magnitudes(values), asc=False)
+    return peaks_of_sorted(F.sort_array(fourier_magnitudes(values), asc=False), ranks)
+
+
+def peaks_of_sorted(ordered: Column, ranks=SPECTRAL_RANKS) -> list[Column]:
     return [F.try_element_at(ordered, F.lit(r)).alias(f"fft_{r}") for r in ranks]
 
 
@@ -101,3 +113,23 @@ CLUSTERING_FEATURES = ("value_range", "extrema_offset", *DETECTION_FEATURES)
 def clustering_columns(values: Column) -> list[Column]:
     """The eleven meal-response features: range, extrema offset, then the nine detection features."""
     return [value_range(values), extrema_offset(values), *detection_columns(values)]
+
+
+def with_window_features(df: DataFrame, values: Column, keep, names=DETECTION_FEATURES) -> DataFrame:
+    """``keep`` columns plus the window features ``names`` of the array ``values``, one row per input row.
+
+    Higher-order array functions are evaluated without code generation, and an expression that
+    another expression references twice is evaluated twice. The features are therefore built in
+    stages (values, slopes, then turning points and spectrum, then their sorted forms), each a
+    column of its own: the optimizer does not merge a costly column into a projection that
+    reads it more than once, so every intermediate array is computed once per window.
+    """
+    keep = list(keep)
+    v, s, tp, mag = "_wf_values", "_wf_slopes", "_wf_points", "_wf_spectrum"
+    d = df.select(*keep, values.alias(v))
+    d = d.select(*keep, v, slopes(F.col(v)).alias(s))
+    d = d.select(*keep, v, turning_points_of_slopes(F.col(s)).alias(tp), fourier_magnitudes(F.col(v)).alias(mag))
+    d = d.select(*keep, v, F.sort_array(tp, asc=False).alias(tp), F.sort_array(mag, asc=False).alias(mag))
+    cols = [value_range(F.col(v)), extrema_offset(F.col(v)), *top_of_ranked_points(F.col(tp)), *peaks_of_sorted(F.col(mag))]
+    by_name = dict(zip(CLUSTERING_FEATURES, cols))
+    return d.select(*keep, *[by_name[n] for n in names])

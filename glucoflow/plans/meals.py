@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoflow.functions import windowfeatures as wf
@@ -150,12 +150,14 @@ def window_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest turning points of each labelled window, padded with (0, 0)."""
-    return _job(spark, data_dir).labelled.select(*LABEL_KEY, *wf.top_turning_points(wf.turning_points(F.col("window_values"))))
+    return wf.with_window_features(_job(spark, data_dir).labelled, F.col("window_values"), LABEL_KEY,
+                                   ("delta_1", "idx_1", "delta_2", "idx_2", "delta_3", "idx_3"))
 
 
 def spectral_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """2nd to 4th largest Fourier magnitudes of each labelled window."""
-    return _job(spark, data_dir).labelled.select(*LABEL_KEY, *wf.spectral_peaks(F.col("window_values")))
+    return wf.with_window_features(_job(spark, data_dir).labelled, F.col("window_values"), LABEL_KEY,
+                                   ("fft_2", "fft_3", "fft_4"))
 
 
 def glucose_excursion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +168,7 @@ def glucose_excursion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_features_of(labelled: DataFrame, length: int | None = 24) -> DataFrame:
     v = wf.last_values(F.col("window_values"), length)
-    return labelled.select(*LABEL_KEY, *wf.detection_columns(v))
+    return wf.with_window_features(labelled, v, LABEL_KEY, wf.DETECTION_FEATURES)
 
 
 def detection_features(spark: SparkSession, data_dir: str, length: int | None = 24) -> DataFrame:
@@ -175,7 +177,7 @@ def detection_features(spark: SparkSession, data_dir: str, length: int | None =
 
 
 def clustering_features_of(job: MealJob) -> DataFrame:
-    f = job.windows.select("patient_id", "anchor_seq", *wf.clustering_columns(F.col("window_values")))
+    f = wf.with_window_features(job.windows, F.col("window_values"), ["patient_id", "anchor_seq"], wf.CLUSTERING_FEATURES)
     return f.join(job.carb_bins.select("patient_id", "anchor_seq", "carb_bin", "num_bins"), ["patient_id", "anchor_seq"]).select(
         "patient_id", "anchor_seq", "carb_bin", "num_bins", *wf.CLUSTERING_FEATURES)
 
@@ -187,13 +189,16 @@ def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- submitted windows -----------------------------------------------------------------------
 
+def _missing(x: Column) -> Column:
+    return x.isNull() | F.isnan(x)
+
+
 def check_windows(windows: DataFrame, length: int = 24) -> DataFrame:
     v = F.col("glucose_values")
-    missing = lambda x: x.isNull() | F.isnan(x)
     tail = F.slice(v, -length, length)
-    scorable = (F.size(v) >= length) & F.forall(F.when(F.size(v) >= length, tail).otherwise(F.array()), lambda x: ~missing(x))
+    scorable = (F.size(v) >= length) & F.forall(F.when(F.size(v) >= length, tail).otherwise(F.array()), lambda x: ~_missing(x))
     return windows.select("window_id", F.size(v).cast("long").alias("width"),
-                          F.size(F.filter(v, missing)).cast("long").alias("n_null"),
+                          F.size(F.filter(v, _missing)).cast("long").alias("n_null"),
                           F.coalesce(scorable, F.lit(False)).alias("scorable"))
 
 
@@ -205,7 +210,7 @@ def scoring_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorable_features(windows: DataFrame, length: int = 24) -> DataFrame:
     chk = check_windows(windows, length).where("scorable").select("window_id")
     w = windows.join(chk, "window_id", "left_semi")
-    return w.select("window_id", *wf.detection_columns(F.slice(F.col("glucose_values"), -length, length)))
+    return wf.with_window_features(w, F.slice(F.col("glucose_values"), -length, length), ["window_id"], wf.DETECTION_FEATURES)
 
 
 def scoring_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,16 @@ def test_last_values_cuts_long_windows_only(spark):
     got = [r[0] for r in df.select(wf.last_values(F.col("v"), 24)).collect()]
     assert got[0] == [float(x) for x in range(6, 30)]
     assert got[1] == [1.0, 2.0]
+
+
+def test_staged_features_equal_column_features(spark, feats):
+    """The staged builder used by the jobs gives the column functions' values, row for row."""
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(WINDOWS)], "wid int, v array<double>")
+    staged = {r["wid"]: r for r in wf.with_window_features(df, F.col("v"), ["wid"], wf.CLUSTERING_FEATURES).collect()}
+    assert sorted(staged) == sorted(feats)
+    for i, row in staged.items():
+        for name in wf.CLUSTERING_FEATURES:
+            want = feats[i][name]
+            assert (row[name] is None and want is None) or row[name] == pytest.approx(want), (i, name)
