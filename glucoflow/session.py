@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "glucoflow") -> SparkSession:
-    """A local session with AQE on and the UI off (for tests and command-line runs)."""
+    """A local session with AQE on and the UI off (for tests and command-line runs).
+
+    Local tables are a few megabytes per file; a small per-file open cost lets one such file
+    split at its row groups over all cores instead of two. Cluster sessions keep their own
+    settings, where files are large and plentiful.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.openCostInBytes", str(512 * 1024))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
