@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "glucoflow") -> SparkSession:
@@ -72,3 +73,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the checkpoint folder and read it back.
+
+    Unlike a checkpoint, later readers of the table fetch only the columns that they use.
+    """
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one is returned as it is, and the join shuffles.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
