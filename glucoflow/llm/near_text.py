@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glucoflow.llm.links import classes, sorted_groups, unite
 from glucoflow.llm.words import WordHasher, mixed, runs, shingle_hashes, text_buffers
-from glucoflow.operators.graph import connected_components
 from glucoflow.session import cut_lineage, small_side, stored
 
 TREES, DEPTH = 10, 6
@@ -105,46 +105,26 @@ def _links_in_group(ids, copies, blocks, signatures, shingles, tree, depth, seen
             links[linked] += copies[i]
             found[i] += len(linked)
             expected[i] += [(1 / chance_found(s, d + 1)).sum() for d in range(DEPTH)]
-            joined = np.unique(root[np.append(linked, i)])
-            root[np.isin(root, joined)] = joined[0]
+            unite(root, i, linked)
     hit = np.flatnonzero(links)
     return ids[hit], ids[root[hit]], links[hit], found[hit], expected[hit]
 
 
 def _verify(depth: int, seen_depth: int, threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group; a group may run over several batches."""
-        rest = None
-        for batch in _with_end(batches):
-            table = rest if batch is None else pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            if table is None or not len(table):
-                continue
-            keys = np.stack([table[c].to_numpy() for c in ("node", "low", "high")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            bounds = np.concatenate([[0], cuts, [len(table)] if batch is None else []]).astype(int)
-            rest = None if batch is None else table.slice(int(bounds[-1]))
-            out = []
-            for a, b in zip(bounds, bounds[1:]):
-                if b - a < 2:
-                    continue
-                rows = table.slice(a, b - a)
+        for rows in sorted_groups(batches, ("node", "low", "high")):
+            if len(rows) > 1:
                 once = np.unique(rows["id"].to_numpy(), return_index=True)[1]
-                if len(once) < len(rows):
-                    rows = rows.take(pa.array(once))
+                rows = rows.take(pa.array(once)) if len(once) < len(rows) else rows
                 get = lambda c: rows[c].to_numpy()
-                out.append(_links_in_group(get("id"), get("copies"), get("block"), rows["signature"].to_pylist(), rows["shingles"].to_pylist(), int(rows["tree"][0].as_py()), depth, seen_depth, threshold))
-            if out:
-                ids, root, links, found, expected = map(np.concatenate, zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root), pa.array(links), pa.array(found), pa.array(list(expected), pa.list_(pa.float64()))], ["id", "root", "links", "found", "expected"])
+                sets = rows["signature"].to_pylist(), rows["shingles"].to_pylist()
+                ids, root, links, found, expected = _links_in_group(get("id"), get("copies"), get("block"), *sets, int(get("tree")[0]), depth, seen_depth, threshold)
+                if len(ids):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root), pa.array(links), pa.array(found), pa.array(list(expected), pa.list_(pa.float64()))], ["id", "root", "links", "found", "expected"])
 
     return verify
 
 
-def _with_end(batches):
-    yield from batches
-    yield None
-
-
 def _candidates(forms: DataFrame, depth: int, seen_depth: int) -> DataFrame:
     """Sets that share a trie node at ``depth`` with another set that they haven't met further down."""
     step = 4 * DEPTH
@@ -203,14 +183,4 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     links = rounds[0]
     for r in rounds[1:]:
         links = links.union(r)
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(links, "id", "root")
-    classes = forms.join(groups, forms.id == groups.node, "left").join(counts, "id", "left").select(
-        "form", F.coalesce("component", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    return sets.select("id", "form").join(classes, "form", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce(F.col("id") == F.coalesce("class_id", "id"), F.col("class_id").isNull()).alias("kept"),
-    )
+    return classes(sets.select("id", "form"), forms.select("form", "id", "copies"), links, id_col, "class_id")

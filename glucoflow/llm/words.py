@@ -52,10 +52,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of texts: maximal runs of letters and digits, or of anything but white space."""
+    """Hashes the words of texts: maximal runs of letters and digits, or of anything but white space.
 
-    def __init__(self, punctuation: bool = False):
+    ``fold`` maps each byte to another before hashing, so that words that differ only there are equal.
+    """
+
+    def __init__(self, punctuation: bool = False, fold: np.ndarray | None = None):
         self.table = _NOT_SPACE if punctuation else _IS_WORD
+        self.value = (np.arange(256) if fold is None else fold).astype(np.uint64) + np.uint64(1)
         self.up = self.down = np.zeros(0, np.uint64)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +84,7 @@ class WordHasher:
         ends[edge] = word[edge]
         s, e = np.flatnonzero(starts), np.flatnonzero(ends)
         total = np.zeros(len(b) + 1, np.uint64)
-        np.cumsum((b.astype(np.uint64) + np.uint64(1)) * self.up[: len(b)], out=total[1:])
+        np.cumsum(self.value[b] * self.up[: len(b)], out=total[1:])
         return mixed((total[e + 1] - total[s]) * self.down[s]), np.searchsorted(s, bounds)
 
 
