@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted spellings of the device date and time.
-US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+# Accepted spellings of the device date and time; unlike $, \z does not let a final newline through.
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def date_parts(date_text: Column) -> tuple[Column, Column, Column]:
@@ -24,19 +24,19 @@ def date_parts(date_text: Column) -> tuple[Column, Column, Column]:
     us = date_text.rlike(US_DATE)
     iso = date_text.rlike(ISO_DATE)
     year = (F.when(us, F.substring_index(date_text, "/", -1))
-            .when(iso, F.substring(date_text, 1, 4))).cast("int")
+            .when(iso, F.substring(date_text, 1, 4))).try_cast("int")
     month = (F.when(us, F.substring_index(date_text, "/", 1))
-             .when(iso, F.substring(date_text, 6, 2))).cast("int")
+             .when(iso, F.substring(date_text, 6, 2))).try_cast("int")
     day = (F.when(us, F.substring_index(F.substring_index(date_text, "/", 2), "/", -1))
-           .when(iso, F.substring(date_text, 9, 2))).cast("int")
+           .when(iso, F.substring(date_text, 9, 2))).try_cast("int")
     return year, month, day
 
 
 def time_parts(time_text: Column) -> tuple[Column, Column, Column]:
     ok = time_text.rlike(CLOCK_TIME)
-    h = F.when(ok, F.substring_index(time_text, ":", 1)).cast("int")
-    mi = F.when(ok, F.substring(time_text, -5, 2)).cast("int")
-    s = F.when(ok, F.substring(time_text, -2, 2)).cast("int")
+    h = F.when(ok, F.substring_index(time_text, ":", 1)).try_cast("int")
+    mi = F.when(ok, F.substring(time_text, -5, 2)).try_cast("int")
+    s = F.when(ok, F.substring(time_text, -2, 2)).try_cast("int")
     return h, mi, s
 
 

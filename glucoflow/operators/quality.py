@@ -40,7 +40,7 @@ def entropy(table: DataFrame, cluster: str = "cluster") -> DataFrame:
     size = F.sum("n").over(Window.partitionBy(cluster))
     t = table.withColumn("_p", F.col("n") / size)
     per = t.groupBy(cluster).agg(F.sum("n").alias("n"),
-                                 (-F.sum(F.col("_p") * F.log2(F.col("_p")))).alias("entropy"))
+                                 (F.lit(0.0) - F.sum(F.col("_p") * F.log2(F.col("_p")))).alias("entropy"))
     total = per.agg(F.lit(None).cast(per.schema[cluster].dataType).alias(cluster), F.sum("n").alias("n"),
                     (F.sum(F.col("entropy") * F.col("n")) / F.sum("n")).alias("entropy"))
     return per.select(cluster, F.col("n").cast("long"), "entropy").unionByName(

@@ -9,7 +9,7 @@ and the per-mode step only sees one row per patient-day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucoflow.functions.bands import (
@@ -169,3 +169,39 @@ __all__ = [
     "classify_readings", "daily_band_counts", "days_per_mode", "time_in_range", "time_in_range_report",
     "report_lines", "clinic_time_in_range", "daily_time_in_range",
 ]
+
+
+def glucose_variability(classified: DataFrame) -> DataFrame:
+    """Per patient and mode: kept days, readings with a value, their mean, sample standard deviation,
+    coefficient of variation and glucose management indicator (3.31 + 0.02392 x mean)."""
+    stats = classified.groupBy("patient_id", "mode").agg(
+        F.count("glucose").alias("n"), F.avg("glucose").alias("mean_glucose"), F.stddev_samp("glucose").alias("sd"))
+    mean = F.col("mean_glucose")
+    return days_per_mode(classified).join(stats, ["patient_id", "mode"]).select(
+        "patient_id", "mode", "days", "n", "mean_glucose", "sd",
+        F.when(mean != 0, 100 * F.col("sd") / mean).alias("cv_pct"), (3.31 + 0.02392 * mean).alias("gmi_pct"))
+
+
+def low_glucose_episodes(readings: DataFrame, below: float = 70.0, minutes: int = 15) -> DataFrame:
+    """Runs of consecutive readings under ``below``, each at most ``minutes`` after the one before,
+    that last ``minutes`` or more: start, end, duration, lowest value and number of readings.
+
+    Readings without glucose are skipped. Windows stay inside a patient's calendar day; a day's last
+    reading and last run start are carried to later days through one row per day.
+    """
+    r = readings.where(F.col("glucose").isNotNull()).select("patient_id", "seq", "ts", "glucose", "cal_day")
+    day = ["patient_id", "cal_day"]
+    inside, days = Window.partitionBy(*day).orderBy("seq"), Window.partitionBy("patient_id").orderBy("cal_day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    row = F.struct("seq", "ts", "glucose")
+    ends = r.groupBy(*day).agg(F.max(row).alias("_last")).select(*day, F.lag("_last").over(days).alias("_before"))
+    r = r.withColumn("_prev", F.lag(row).over(inside)).join(ends, day).withColumn("_prev", F.coalesce("_prev", "_before"))
+    joined = (F.col("_prev.glucose") < below) & (F.timestamp_diff("SECOND", F.col("_prev.ts"), F.col("ts")) <= 60 * minutes)
+    low = r.where(F.col("glucose") < below).withColumn("_start", F.when(~F.coalesce(joined, F.lit(False)), F.col("ts")))
+    low = low.withColumn("_from", F.last("_start", True).over(inside))
+    carried = low.groupBy(*day).agg(F.max("_start").alias("_s")).select(*day, F.last("_s", True).over(earlier).alias("_carried"))
+    runs = low.join(carried, day).groupBy("patient_id", F.coalesce("_from", "_carried").alias("start_ts")).agg(
+        F.max("ts").alias("end_ts"), F.min("glucose").alias("nadir"), F.count(F.lit(1)).alias("n_readings"))
+    duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 60.0
+    return (runs.withColumn("duration_min", duration).where(F.col("duration_min") >= minutes)
+            .select("patient_id", "start_ts", "end_ts", "duration_min", "nadir", "n_readings"))

@@ -17,7 +17,7 @@ from glucoflow.operators import episodes as ep
 from glucoflow.operators import rules
 from glucoflow.operators.ranges import interpolate_readings
 from glucoflow.plans.ingest import pump_events, readings
-from glucoflow.session import cut_lineage
+from glucoflow.session import cut_lineage, new_path
 from glucoflow.sources.tables import read_table
 from glucoflow.sources.textio import write_lines
 
@@ -246,27 +246,24 @@ def dose_rule_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_frequent_itemsets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The most frequent triples, ties kept; ``out`` gets the texts sorted by the three numbers."""
-    res = rules.most_frequent_itemsets(itemset_counts(spark, data_dir))
-    if out:
-        write_lines(res.withColumnRenamed("itemset", "line"), out, list(rules.TRIPLE))
+    """The most frequent triples, ties kept; their texts, sorted by the three numbers, go to ``out`` or a new folder."""
+    res = cut_lineage(rules.most_frequent_itemsets(itemset_counts(spark, data_dir)))
+    write_lines(res.withColumnRenamed("itemset", "line"), out or new_path(spark, "dose-rules"), list(rules.TRIPLE))
     return res
 
 
 def top_confidence_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rules tied at the largest confidence; ``out`` gets the rule texts."""
-    res = rules.top_confidence_rules(dose_rule_confidence(spark, data_dir))
-    if out:
-        write_lines(res.withColumnRenamed("rule", "line"), out, list(rules.TRIPLE))
+    """Rules tied at the largest confidence; the rule texts go to ``out`` or a new folder."""
+    res = cut_lineage(rules.top_confidence_rules(dose_rule_confidence(spark, data_dir)))
+    write_lines(res.withColumnRenamed("rule", "line"), out or new_path(spark, "dose-rules"), list(rules.TRIPLE))
     return res
 
 
 def anomalous_dose_rules(spark: SparkSession, data_dir: str, threshold: float = rules.ANOMALY_THRESHOLD,
                          out: str | None = None) -> DataFrame:
-    """Rules with confidence under ``threshold``; ``out`` gets the rule texts."""
-    res = rules.anomalous_rules(dose_rule_confidence(spark, data_dir), threshold)
-    if out:
-        write_lines(res.withColumnRenamed("rule", "line"), out, list(rules.TRIPLE))
+    """Rules with confidence under ``threshold``; the rule texts go to ``out`` or a new folder."""
+    res = cut_lineage(rules.anomalous_rules(dose_rule_confidence(spark, data_dir), threshold))
+    write_lines(res.withColumnRenamed("rule", "line"), out or new_path(spark, "dose-rules"), list(rules.TRIPLE))
     return res
 
 
@@ -283,13 +280,13 @@ def dose_rules_by_clinic(spark: SparkSession, data_dir: str, threshold: float =
 def dose_rule_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Frequent itemsets, top-confidence rules and anomalous rules as (kind, triple, line).
 
-    With ``out``, writes one headerless text folder per kind, lines sorted by the three numbers.
+    Writes one headerless text folder per kind under ``out`` or a new folder, lines sorted by the three numbers.
     """
-    conf = rules.rule_confidence(rules.itemset_counts(meal_transactions(spark, data_dir)))
-    rep = rules.rule_report(rules.most_frequent_itemsets(conf), rules.top_confidence_rules(conf), rules.anomalous_rules(conf))
-    if out:
-        for kind in ("itemset", "top_rule", "anomalous_rule"):
-            write_lines(rep.where(F.col("kind") == kind), f"{out}/{kind}", list(rules.TRIPLE))
+    conf = cut_lineage(rules.rule_confidence(rules.itemset_counts(meal_transactions(spark, data_dir))))
+    rep = cut_lineage(rules.rule_report(rules.most_frequent_itemsets(conf), rules.top_confidence_rules(conf), rules.anomalous_rules(conf)))
+    out = out or new_path(spark, "dose-rules")
+    for kind in ("itemset", "top_rule", "anomalous_rule"):
+        write_lines(rep.where(F.col("kind") == kind), f"{out}/{kind}", list(rules.TRIPLE))
     return rep
 
 

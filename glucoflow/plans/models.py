@@ -14,7 +14,7 @@ from glucoflow.operators import detection as det
 from glucoflow.operators import quality as q
 from glucoflow.operators import scaling
 from glucoflow.plans import meals
-from glucoflow.session import cut_lineage, path_exists, scratch_path
+from glucoflow.session import cut_lineage, new_path, path_exists, scratch_path
 from glucoflow.sources.tables import read_table
 from glucoflow.sources.textio import write_lines
 
@@ -123,10 +123,9 @@ def meal_predictions(spark: SparkSession, data_dir: str, model_dir: str | None =
         path = model_dir
     else:
         _, path, _ = train_and_save(spark, data_dir, model_dir)
-    res = score_windows(PipelineModel.load(path), read_table(spark, data_dir, "unscored_windows"))
-    if out:
-        write_lines(res.select("window_id", F.coalesce(F.col("prediction").cast("string"), F.lit("")).alias("line")),
-                    out, ["window_id"])
+    res = cut_lineage(score_windows(PipelineModel.load(path), read_table(spark, data_dir, "unscored_windows")))
+    write_lines(res.select("window_id", F.coalesce(F.col("prediction").cast("string"), F.lit("")).alias("line")),
+                out or new_path(spark, "meal-predictions"), ["window_id"])
     return res
 
 
@@ -218,7 +217,11 @@ def cluster_purity(spark: SparkSession, data_dir: str, assignment: str = "seeded
 
 
 def clustering_quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """SSE, entropy and purity of k-means and of bisected density clusters; ``out`` gets one text line."""
+    """SSE, entropy and purity of k-means and of bisected density clusters.
+
+    Also writes one text line to ``out`` or a new folder: SSE, entropy and purity, each for k-means and
+    then for density clusters; a missing figure is an empty field.
+    """
     p = cluster_points(spark, data_dir)
     k = _num_bins(p)
     km = cut_lineage(cl.kmeans(p, k))
@@ -229,8 +232,7 @@ def clustering_quality_report(spark: SparkSession, data_dir: str, out: str | Non
         pts = a.where(F.col("cluster") != -1).select("cluster", F.col("carb_bin").alias("label"), *q.PC_COLS)
         rows.append(cut_lineage(q.summary(pts, n_noise).select(F.lit(name).alias("method"), "*")))
     rep = rows[0].unionByName(rows[1])
-    if out:
-        line = rep.agg(F.concat_ws(",", F.collect_list(F.concat_ws(",", F.col("sse").cast("string"), F.col("entropy").cast("string"),
-                                                                F.col("purity").cast("string")))).alias("line"))
-        line.write.mode("overwrite").text(out)
+    of = lambda metric, method: F.coalesce(F.max(F.when(F.col("method") == method, F.col(metric))).cast("string"), F.lit(""))
+    line = rep.agg(F.concat_ws(",", *[of(m, k) for m in ("sse", "entropy", "purity") for k in ("kmeans", "dbscan")]).alias("line"))
+    line.write.mode("overwrite").text(out or new_path(spark, "clustering-quality"))
     return rep

@@ -91,3 +91,8 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     A larger one is returned as it is, and the join shuffles.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A folder in the checkpoint folder that no other run uses, for results without a place of their own."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glucoflow.functions.devicetime import nan_to_null, parse_device_ts, unreadable_reason
 from glucoflow.operators.series import number_rows
+from glucoflow.session import cut_lineage
 
 CGM_VALUE_COLUMNS = ("glucose", "isig", "sensor_event")
 PUMP_VALUE_COLUMNS = ("carbs", "bolus", "delivered", "basal_rate", "alarm")
@@ -93,19 +94,33 @@ def number_copies(distinct_rows: DataFrame) -> DataFrame:
 
 
 def _sequence(distinct_rows: DataFrame) -> DataFrame:
-    """Number rows per patient by ts, then the kept copy's received_at, upload_id, row_index descending."""
+    """Number rows per patient by ts, then the kept copy's received_at, upload_id, row_index descending.
+
+    Numbering reads its input twice, for the rows and for the counts of each day, so the collapsed
+    rows are stored first: the export lines are scanned, parsed and shuffled once.
+    """
+    distinct_rows = cut_lineage(distinct_rows)
     order = [F.col("ts"), F.col("copy_received_at"), F.col("upload_id"), F.col("copy_row_index").desc()]
     return number_rows(distinct_rows, "patient_id", order, "cal_day", out="seq")
 
 
+def distinct_readings(cgm_rows: DataFrame) -> DataFrame:
+    """Clean readings without numbers, for jobs that need no order."""
+    return collapse_copies(cgm_lines(cgm_rows), CGM_VALUE_COLUMNS, carry=("upload_id", "clinic_id"))
+
+
+def distinct_pump_events(pump_rows: DataFrame) -> DataFrame:
+    """Clean pump events without numbers, for jobs that need no order."""
+    return collapse_copies(pump_lines(pump_rows), PUMP_VALUE_COLUMNS)
+
+
 def clean_readings(cgm_rows: DataFrame, keep_copy_fields: bool = False, keep_day: bool = False) -> DataFrame:
     """One row per distinct reading per patient, numbered by ``seq`` in time order.
 
     Columns: patient_id, seq, ts, glucose, isig, sensor_event, upload_id, clinic_id.
     Rows without glucose (warm-up, signal loss, event rows) stay.
     """
-    distinct_rows = collapse_copies(cgm_lines(cgm_rows), CGM_VALUE_COLUMNS, carry=("upload_id", "clinic_id"))
-    out = _sequence(distinct_rows)
+    out = _sequence(distinct_readings(cgm_rows))
     cols = ["patient_id", "seq", "ts", "glucose", "isig", "sensor_event", "upload_id", "clinic_id"]
     if keep_copy_fields:
         cols += ["copy_received_at", "copy_row_index"]
@@ -119,8 +134,7 @@ def clean_pump_events(pump_rows: DataFrame, keep_copy_fields: bool = False, keep
 
     Columns: patient_id, seq, ts, carbs, bolus, delivered, basal_rate, alarm, upload_id.
     """
-    distinct_rows = collapse_copies(pump_lines(pump_rows), PUMP_VALUE_COLUMNS, carry=("upload_id",))
-    out = _sequence(distinct_rows)
+    out = _sequence(distinct_pump_events(pump_rows))
     cols = ["patient_id", "seq", "ts", "carbs", "bolus", "delivered", "basal_rate", "alarm", "upload_id"]
     if keep_copy_fields:
         cols += ["copy_received_at", "copy_row_index"]

@@ -106,7 +106,7 @@ def test_bisection_reaches_k_keeps_points_and_lowers_sse(spark, points_df):
     assert sorted(after) == sorted(before)
     live = [s for s in after if after[s] != -1]
     assert len({after[s] for s in live}) == 7
-    assert [s for s in after if after[s] == -1] == [s for s in before if before[s] == -1]
+    assert {s for s in after if after[s] == -1} == {s for s in before if before[s] == -1}
     idx = np.array(live)
     sse_before = _sse(pts[idx], np.array([before[s] for s in live]))
     sse_after = _sse(pts[idx], np.array([after[s] for s in live]))
