@@ -108,14 +108,23 @@ def encoder(data: bytes) -> Encoder:
 
 
 @lru_cache(maxsize=2)
-def token_bytes(data: bytes) -> tuple[list[bytes], np.ndarray]:
-    """Each id's bytes, by reversing the byte table, and their lengths."""
+def token_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in order of their ids, by reversing the byte table, and each one's end."""
     byte = {c: b for b, c in byte_characters().items()}
     vocabulary = tokenizer(data).get_vocab()
     table = [b""] * (max(vocabulary.values()) + 1)
     for token, rank in vocabulary.items():
         table[rank] = bytes(map(byte.__getitem__, token))
-    return table, np.array([len(t) for t in table], np.int32)
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0, *map(len, table)], dtype=np.int32)
+
+
+def join_tokens(ids: np.ndarray, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a run of tokens, and where each token ends in them."""
+    sizes = ends[ids + 1] - ends[ids]
+    done = np.cumsum(sizes, dtype=np.int64)
+    place = np.repeat((ends[ids] - done + sizes).astype(np.int32), sizes)
+    place += np.arange(len(place), dtype=np.int32)
+    return flat[place], done
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -134,7 +143,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode_texts, lengths = encoder(data), token_bytes(data)[1]
+        encode_texts, lengths = encoder(data), np.diff(token_bytes(data)[1])
         for batch in batches:
             texts = pc.fill_null(batch.column(len(kept)), "")
             raw, offsets = text_buffers(texts)
@@ -167,11 +176,17 @@ def decode(encoded: DataFrame, ids_col: str = "ids", out_col: str = "decoded", r
     names = [out_col if c == ids_col else c for c in encoded.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(data)[0]
+        flat, ends = token_bytes(data)
         for batch in batches:
             lists = batch.column(place)
             ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join(map(table.__getitem__, ids[a:b].tolist())) if there else None for a, b, there in zip(bounds, bounds[1:], lists.is_valid().to_pylist())]
+            texts: list[bytes | None] = []
+            for a, b in runs(bounds, 1 << 16):
+                out, done = join_tokens(ids[bounds[a] : bounds[b]], flat, ends)
+                done = np.append(0, done)[bounds[a : b + 1] - bounds[a]]
+                whole = out.tobytes()
+                texts += [whole[i:j] for i, j in zip(done, done[1:])]
+            texts = [t if there else None for t, there in zip(texts, lists.is_valid().to_pylist())]
             columns = [pa.array(texts, pa.binary()) if k == place else c for k, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
