@@ -93,6 +93,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     fresh = F.transform("repeated", lambda i, k: F.least(F.lit(WINDOW), i - F.coalesce(F.get("repeated", k - 1), F.lit(-WINDOW))))
     rows = rows.withColumn("n_repeat_words", F.coalesce(F.aggregate(fresh, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long")).drop("repeated")
 
+    # A caller's filter on the result would otherwise be moved below the steps above and repeat them all.
+    rows = rows.select(F.inline(F.array(F.struct("*"))))
+
     characters, n = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
     classes = [F.col(f"class{k}") / characters for k in range(len(CLASSES))]
     classes.append(F.greatest(F.lit(0.0), 1 - reduce(Column.__add__, classes)))
