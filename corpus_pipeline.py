@@ -21,9 +21,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, and one row of each repeated id."""
-    kept = near_text.near_copies(docs).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each class of near copies, and one row of those that are equal.
+
+    Rows are told apart by id and text, so documents without an id, or with one that another text
+    has too, are judged by themselves.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    kept = near_text.near_copies(keyed, "__key").where("kept").select("__key").distinct()
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key", "doc_id"]).drop("__key")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

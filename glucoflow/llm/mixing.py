@@ -77,12 +77,14 @@ def mix_sources(
     ).orderBy("virtual_finish", id_col)
 
 
-def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The mixed documents themselves: each row as often as the mix takes it, always whole.
 
-    A part of a document counts as the whole. Texts without words add nothing to a mix and go.
+    A part of a document counts as the whole. Texts without words add nothing to a mix and go. Rows are
+    told apart by id and text; equal rows are all taken as often as the one that is taken most.
     """
-    taken = mix_sources(docs, id_col, **how).where("taken > 0")
-    copies = taken.groupBy(F.col(id_col).alias("__id")).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
-    rows = docs.join(copies, F.col("__id").eqNullSafe(docs[id_col]))
-    return rows.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).select(*[docs[c] for c in docs.columns])
+    keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
+    taken = mix_sources(keyed, "__key", text_col=text_col, **how).where("taken > 0")
+    copies = taken.groupBy("__key").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
+    rows = keyed.join(copies, "__key").withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies")))
+    return rows.drop("__key", "__copies")
