@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 #: A word in a text whose A-Z are still in upper case.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-HINT = r"(?i)licen[cs]|copyright|copyleft|public domain|reserved|general|spdx|(?<![0-9a-z])cc(?![0-9a-z])"
 
 #: Phrases that always count, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
@@ -63,11 +62,14 @@ NAMES = (
     ("cc-by", "attribution", r"creative commons attribution"),
 )
 
-#: How texts speak of a licence, and each way's priority; ``{}`` is the name.
+#: Verbs that name a licence without calling it one.
+GIVEN = r"(?:released|distributed|published|available|provided|covered|reusable) under"
+
+#: How texts speak of a licence, and each way's priority; ``{}`` is the name. Each has "licence" or ``GIVEN``.
 WAYS = (
     (3, r"spdx licen[cs]e identifier {}"),
     (3, r"licen[cs]ed (?:to you )?under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
-    (3, r"(?:released|distributed|published|available|provided|covered|reusable) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: licen[cs]e)?"),
+    (3, GIVEN + r" (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: licen[cs]e)?"),
     (2, r"(?:subject to|governed by|see|read|under) (?:the )?(?:terms of )?(?:the )?{} licen[cs]e"),
     (2, r"licen[cs]e {}"),
     (1, r"{} licen[cs]e"),
@@ -86,6 +88,9 @@ NOTICES = (
     (2, "isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
 )
 
+#: What a text must contain, as written, for any phrase or rule to match.
+HINT = "(?i)" + "|".join(dict.fromkeys(["licen[cs]e", *[x.replace(" ", WORD.replace("^", "")) for x in (GIVEN, *[p for p, _ in PHRASES])], *[key for _, _, key, _ in NOTICES]]))
+
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """All rules as ``(priority, label, keyword, expression)``: each name in each way, and the notices."""

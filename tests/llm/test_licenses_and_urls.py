@@ -8,9 +8,15 @@ def test_licences(spark):
         3: ("Écc by. All\u00a0rights reserved, ALL rights--reserved", 7, [4], None),
         4: ("This is licensed under the GNU General Public License, version 3.", 11, [6], ["gpl", "gpl-3"]),
         5: ("Licensed under CC BY-NC 4.0.", 7, [2], ["cc-by", "cc-by-nc"]),
-        6: ("Permission is hereby granted, free of charge, to any person obtaining a copy", 13, [], []),
+        6: ("Permission is hereby granted, free of charge, to any person obtaining a copy", 13, [], ["mit"]),
         7: ("SPDX-License-Identifier: Apache-2.0", 6, [], ["apache-2"]),
         8: ("accept the generals who reserved", 5, [], []),
+        9: ("Released\nunder GPL v3", 4, [], ["gpl-3"]),
+        10: ("available under CC0", 3, [], ["cc0"]),
+        11: ("Published under Creative Commons Attribution", 5, [], ["cc-by"]),
+        12: ("It is in the public-\ndomain", 6, [], ["public-domain"]),
+        13: ("WITHOUT WARRANTY OF ANY KIND", 5, [], ["no-warranty"]),
+        14: ("No part may be reproduced without permission.", 7, [], ["proprietary"]),
     }
     docs = spark.createDataFrame([(k, t[0], "x") for k, t in texts.items()], "doc_id long, text string, labels string")
     for r in licenses.scan_licenses(docs).collect():
