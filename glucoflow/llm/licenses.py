@@ -17,7 +17,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that always count, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Label, keyword and name of each licence, as it reads without punctuation.
+#: Label, keyword and name of each licence, as it reads without punctuation; the name always contains the keyword.
 NAMES = (
     ("gpl-2", "2", r"(?:gnu )?(?:gpl|general public licen[cs]e)(?: version| v)? ?v?2(?: 0)?"),
     ("gpl-3", "3", r"(?:gnu )?(?:gpl|general public licen[cs]e)(?: version| v)? ?v?3(?: 0)?"),
@@ -25,7 +25,8 @@ NAMES = (
     ("lgpl", "l", r"(?:gnu )?(?:lgpl|(?:lesser|library) general public licen[cs]e)(?: version| v)? ?v?[23]?(?: [01])?"),
     ("agpl", "a", r"(?:gnu )?(?:agpl|affero general public licen[cs]e)(?: version| v)? ?v?3?(?: 0)?"),
     ("gfdl", "f", r"(?:gnu )?(?:gfdl|free documentation licen[cs]e)"),
-    ("mit", "mit", r"(?:mit|expat|mit x11)"),
+    ("mit", "mit", r"(?:mit|mit x11)"),
+    ("mit", "expat", r"expat"),
     ("apache-2", "apache", r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?v?2(?: 0)?"),
     ("apache", "apache", r"apache(?: software)?"),
     ("bsd-2", "bsd", r"(?:bsd 2 clause|simplified bsd|2 clause bsd)"),
@@ -35,26 +36,28 @@ NAMES = (
     ("mpl", "m", r"(?:mpl|mozilla public licen[cs]e)(?: version| v)? ?[12]?(?: [01])?"),
     ("epl", "e", r"(?:epl|eclipse public licen[cs]e)(?: version| v)? ?[12]?(?: 0)?"),
     ("eupl", "eu", r"(?:eupl|european union public licen[cs]e)"),
-    ("cddl", "cddl", r"(?:cddl|common development and distribution licen[cs]e)"),
+    ("cddl", "cddl", r"cddl"),
+    ("cddl", "common", r"common development and distribution licen[cs]e"),
     ("artistic", "artistic", r"(?:the )?artistic"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("boost", "boost", r"boost(?: software)?"),
-    ("python", "python", r"(?:psf|python software foundation|python)"),
+    ("python", "python", r"(?:python software foundation|python)"),
+    ("python", "psf", r"psf"),
     ("openssl", "openssl", r"openssl"),
     ("postgresql", "postgresql", r"postgresql"),
     ("ofl", "o", r"(?:ofl|(?:sil )?open font licen[cs]e)"),
     ("odbl", "o", r"(?:odbl|open database licen[cs]e)"),
     ("odc-by", "o", r"(?:odc by|open data commons attribution)"),
-    ("cc0", "cc0", r"(?:creative commons )?(?:cc0|cc zero)(?: 1 0)?"),
+    ("cc0", "cc", r"(?:creative commons )?(?:cc0|cc zero)(?: 1 0)?"),
     ("cc-by-nc-nd", "nd", r"(?:cc|creative commons) by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "sa", r"(?:cc|creative commons) by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc", "nc", r"(?:cc|creative commons) by nc(?: [1-4] [05])?"),
     ("cc-by-sa", "sa", r"(?:cc|creative commons) by sa(?: [1-4] [05])?"),
     ("cc-by-nd", "nd", r"(?:cc|creative commons) by nd(?: [1-4] [05])?"),
     ("cc-by", "by", r"(?:cc|creative commons) by(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "noderiv", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-nd", "deriv", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
     ("cc-by-nc-sa", "alike", r"creative commons attribution non ?commercial share ?alike"),
     ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial"),
     ("cc-by-sa", "alike", r"creative commons attribution share ?alike"),

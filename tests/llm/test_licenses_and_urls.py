@@ -17,6 +17,10 @@ def test_licences(spark):
         12: ("It is in the public-\ndomain", 6, [], ["public-domain"]),
         13: ("WITHOUT WARRANTY OF ANY KIND", 5, [], ["no-warranty"]),
         14: ("No part may be reproduced without permission.", 7, [], ["proprietary"]),
+        15: ("Licensed under Creative Commons Attribution-NonCommercial-No Derivatives", 8, [], ["cc-by-nc-nd"]),
+        16: ("CC Zero license", 3, [], ["cc0"]),
+        17: ("Expat licence; PSF licence", 4, [], ["mit", "python"]),
+        18: ("Licensed under the Common Development and Distribution License", 8, [], ["cddl"]),
     }
     docs = spark.createDataFrame([(k, t[0], "x") for k, t in texts.items()], "doc_id long, text string, labels string")
     for r in licenses.scan_licenses(docs).collect():
