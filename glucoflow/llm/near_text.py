@@ -1,9 +1,9 @@
 """Joining documents whose word shingles overlap: a MinHash LSH forest with exact verification.
 
 Every set of shingles gets ``trees`` labels of ``depth`` MinHash values. Sorted labels form a prefix
-trie, and sets below one trie node are candidates. The join starts at the full label and shortens the
-prefix until the links found so far, each weighed by its chance of being found, say that the target
-recall is reached. Candidates are then compared by the exact Jaccard similarity of their shingles.
+trie, and sets below one trie node are candidates. The node's depth is the greatest at which a pair right
+at the threshold is found with the target recall, so no pair's chance depends on the other documents.
+Candidates are then compared by the exact Jaccard similarity of their shingles.
 """
 
 from __future__ import annotations
@@ -58,11 +58,16 @@ def _shingle_sets(n: int):
     return sets
 
 
-def chance_found(similarity: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
+def chance_found(similarity: float, depth: int, trees: int = TREES) -> float:
     """The chance that two sets share a prefix of ``depth`` values in one tree or more."""
     return 1 - (1 - similarity**depth) ** trees
 
 
+def search_depth(threshold: float, recall: float) -> int:
+    """The greatest depth at which pairs of similarity ``threshold`` are found with chance ``recall``, or 1."""
+    return max((d for d in range(1, DEPTH + 1) if chance_found(threshold, d) >= recall), default=1)
+
+
 def _common(shingles: list[np.ndarray], i: int, others: np.ndarray, mark: np.ndarray) -> np.ndarray:
     """Sizes of the intersections of set ``i`` with others; sets hold small integers, ``mark`` is all false."""
     mark[shingles[i]] = True
@@ -72,21 +77,17 @@ def _common(shingles: list[np.ndarray], i: int, others: np.ndarray, mark: np.nda
     return np.add.reduceat(hit, np.concatenate([[0], np.cumsum(sizes)[:-1]]), dtype=np.int64)
 
 
-def _links_in_group(ids, copies, blocks, signatures, shingles, tree, depth, seen_depth, threshold):
+def _links_in_group(ids, copies, blocks, signatures, shingles, tree, depth, threshold):
     """Verify the pairs of one group that no other group verifies; a row for each linked set."""
     m = len(ids)
     labels = np.frombuffer(b"".join(signatures), ">u4").reshape(m, TREES, DEPTH)
     sizes = np.array([len(s) // 4 for s in shingles])
     cross = blocks.min() != blocks.max()
     small, mark = None, None
-    root, links, expected = np.arange(m), np.zeros(m, np.int64), np.zeros((m, DEPTH))
-    found = np.zeros(m, np.int64)
+    root, links = np.arange(m), np.zeros(m, np.int64)
     for i in range(m - 1):
-        same = labels[i + 1 :, :, :depth] == labels[i, :, :depth]
-        shared = same.all(axis=2)
+        shared = (labels[i + 1 :, :, :depth] == labels[i, :, :depth]).all(axis=2)
         mine = shared[:, tree] & ~shared[:, :tree].any(axis=1)
-        if seen_depth:
-            mine &= ~(labels[i + 1 :, :, :seen_depth] == labels[i, :, :seen_depth]).all(axis=2).any(axis=1)
         if cross:
             mine &= blocks[i + 1 :] != blocks[i]
         ratio = np.minimum(sizes[i + 1 :], sizes[i]) / np.maximum(sizes[i + 1 :], sizes[i])
@@ -100,17 +101,14 @@ def _links_in_group(ids, copies, blocks, signatures, shingles, tree, depth, seen
         similarity = common / (sizes[i] + sizes[others] - common)
         linked = others[similarity >= threshold]
         if len(linked):
-            s = similarity[similarity >= threshold]
             links[i] += copies[linked].sum()
             links[linked] += copies[i]
-            found[i] += len(linked)
-            expected[i] += [(1 / chance_found(s, d + 1)).sum() for d in range(DEPTH)]
             unite(root, i, linked)
     hit = np.flatnonzero(links)
-    return ids[hit], ids[root[hit]], links[hit], found[hit], expected[hit]
+    return ids[hit], ids[root[hit]], links[hit]
 
 
-def _verify(depth: int, seen_depth: int, threshold: float):
+def _verify(depth: int, threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, ("node", "low", "high")):
             if len(rows) > 1:
@@ -118,23 +116,21 @@ def _verify(depth: int, seen_depth: int, threshold: float):
                 rows = rows.take(pa.array(once)) if len(once) < len(rows) else rows
                 get = lambda c: rows[c].to_numpy()
                 sets = rows["signature"].to_pylist(), rows["shingles"].to_pylist()
-                ids, root, links, found, expected = _links_in_group(get("id"), get("copies"), get("block"), *sets, int(get("tree")[0]), depth, seen_depth, threshold)
+                ids, root, links = _links_in_group(get("id"), get("copies"), get("block"), *sets, int(get("tree")[0]), depth, threshold)
                 if len(ids):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root), pa.array(links), pa.array(found), pa.array(list(expected), pa.list_(pa.float64()))], ["id", "root", "links", "found", "expected"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root), pa.array(links)], ["id", "root", "links"])
 
     return verify
 
 
-def _candidates(forms: DataFrame, depth: int, seen_depth: int) -> DataFrame:
-    """Sets that share a trie node at ``depth`` with another set that they haven't met further down."""
-    step = 4 * DEPTH
-    label = lambda d: F.expr(f"substring(signature, tree * {step} + 1, {4 * d})")
+def _candidates(forms: DataFrame, depth: int) -> DataFrame:
+    """Sets that share a trie node at ``depth`` with another set."""
+    label = F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * depth})")
     entries = forms.select("id", "copies", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
-        "id", "copies", "tree", F.xxhash64("tree", label(depth)).alias("node"), F.xxhash64(label(seen_depth or DEPTH)).alias("child")
+        "id", "copies", "tree", F.xxhash64("tree", label).alias("node")
     )
-    nodes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("child").alias("c0"), F.max("child").alias("c1"))
-    shared = nodes.where("size > 1" + (" AND c0 < c1" if seen_depth else "")).select("node", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    return entries.drop("child").join(shared, "node")
+    shared = entries.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return entries.join(shared.select("node", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "node")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
@@ -160,27 +156,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     forms = cut_lineage(
         sets.where("form IS NOT NULL").groupBy("form").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
     )
-    rounds, seen_depth = [], 0
-    for depth in range(DEPTH, 0, -1):
-        members = cut_lineage(_candidates(forms.where("id IS NOT NULL"), depth, seen_depth))
-        wanted = small_side(cut_lineage(members.select("id").distinct()))
-        chosen = sets.join(wanted, "id", "left_semi").join(forms.select("id", "form"), ["id", "form"], "left_semi")
-        dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        dealt = dealt.select("id", "copies", "tree", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        links = cut_lineage(
-            dealt.join(chosen.select("id", "signature", "shingles"), "id")
-            .repartition("node", "low", "high")
-            .sortWithinPartitions("node", "low", "high", "id")
-            .mapInArrow(_verify(depth, seen_depth, threshold), f"id {kind}, root {kind}, links long, found long, expected array<double>")
-        )
-        rounds.append(links)
-        seen_depth = depth
-        totals = [r.agg(F.sum("found"), F.sum(F.col("expected")[depth - 1])).first() for r in rounds]
-        found, expected = (sum(t[k] or 0 for t in totals) for k in (0, 1))
-        reached = found / expected if found else float(chance_found(np.float64(threshold), depth))
-        if reached >= recall:
-            break
-    links = rounds[0]
-    for r in rounds[1:]:
-        links = links.union(r)
+    depth = search_depth(threshold, recall)
+    members = cut_lineage(_candidates(forms.where("id IS NOT NULL"), depth))
+    wanted = small_side(cut_lineage(members.select("id").distinct()))
+    chosen = sets.join(wanted, "id", "left_semi").join(forms.select("id", "form"), ["id", "form"], "left_semi")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("id", "copies", "tree", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = cut_lineage(
+        dealt.join(chosen.select("id", "signature", "shingles"), "id")
+        .repartition("node", "low", "high")
+        .sortWithinPartitions("node", "low", "high", "id")
+        .mapInArrow(_verify(depth, threshold), f"id {kind}, root {kind}, links long")
+    )
     return classes(sets.select("id", "form"), forms.select("form", "id", "copies"), links, id_col, "class_id")

@@ -2,7 +2,7 @@ import itertools
 import random
 import re
 
-from glucoflow.llm.near_text import near_copies
+from glucoflow.llm.near_text import chance_found, near_copies, search_depth
 
 
 def _shingles(text):
@@ -54,3 +54,25 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted(((r.doc_id, r.class_id, r.kept) for r in near_copies(docs).collect()), key=str)
     assert got == [(3, 3, True), (5, 3, False), (5, 3, False), (None, 3, False), (None, None, True)]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def _edited(rng, base, changes):
+    """The words with some replaced by new ones, far enough apart to change five shingles each."""
+    words = list(base)
+    for k in range(changes):
+        words[7 + 9 * k] = f"new{rng.getrandbits(60)}"
+    return " ".join(words)
+
+
+def test_a_large_group_does_not_hide_pairs_near_the_threshold(spark):
+    """Invented texts: many alike, and pairs of similarity 0.80 that have nothing to do with them."""
+    rng = random.Random(8)
+    same = [f"s{k}" for k in range(300)]
+    texts = [_edited(rng, same, 1) for _ in range(400)]
+    for p in range(600):
+        base = [f"p{p}w{k}" for k in range(184)]
+        texts += [" ".join(base), _edited(rng, base, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    alone = near_copies(docs).where("doc_id >= 400 AND n_links = 0").count()
+    assert alone <= 2 * 600 * 0.02
+    assert all(chance_found(t, search_depth(t, 0.99)) >= 0.99 for t in (0.5, 0.8, 0.9))
