@@ -2,7 +2,8 @@
 
 A vocabulary learned from text spends few tokens on words and many on random characters, so a long
 string with few characters a token is probably random. Digests and identifiers are random too but not
-secret, so strings in their well-known forms are left to the other rules.
+secret, so strings in their well-known forms are left to the other rules. Names of several words, such
+as constants and paths, are judged by their words in lower case, as capitals and marks cost tokens too.
 """
 
 from __future__ import annotations
@@ -22,15 +23,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Numbers, MD5 and SHA digests, and UUIDs.
-KNOWN = re.compile(r"[0-9_=+/-]+|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Numbers, alphabets, DNA, chains of single letters, MD5 and SHA digests, and UUIDs.
+KNOWN = re.compile(r"(abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ)+|[ACGT]+|[A-Za-z]([_=+/-][A-Za-z])+[_=+/-]?|[0-9_=+/-]+|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+
+MARKS = re.compile(r"[_=+/-]+")
+#: Words of one case, or with a first capital, between marks, with one digit at most.
+NAME = re.compile(r"(?!.*[0-9].*[0-9])[_=+/-]*([A-Z]?[a-z0-9]+|[A-Z0-9]+)([_=+/-]+([A-Z]?[a-z0-9]+|[A-Z0-9]+))+[_=+/-]*")
 
 
 def find_spans(text: str, tokens: Callable[[str], int], chars_per_token: float = 2.0) -> list[tuple[int, int, int, int]]:
     """Spans ``(start, kind, end, secret_start)`` in order; ``kind`` is a place in ``KINDS``.
 
-    ``tokens`` counts the tokens of a string. A string of 20 characters or more is random if it mixes
-    letters with two digits or more and has fewer than ``chars_per_token`` characters a token.
+    ``tokens`` counts the tokens of a string. A string of 20 characters or more is random if it has
+    no well-known form and fewer than ``chars_per_token`` characters a token.
     """
     found = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
@@ -43,9 +48,9 @@ def find_spans(text: str, tokens: Callable[[str], int], chars_per_token: float =
         if at < len(taken) and taken[at][0] < m.end():
             continue
         word = m[0]
-        if sum(map(word.count, "0123456789")) < 2 or KNOWN.fullmatch(word):
+        if KNOWN.fullmatch(word):
             continue
-        if len(word) < chars_per_token * tokens(word):
+        if len(word) < chars_per_token * tokens(MARKS.sub(" ", word).lower() if NAME.fullmatch(word) else word):
             found.append((m.start(), 3, m.end(), m.start()))
     return sorted(found)
 

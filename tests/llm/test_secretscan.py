@@ -31,3 +31,12 @@ def test_redaction_keeps_names_and_other_texts(spark):
     got = {r.doc_id: (r.text, r.spans) for r in secretscan.redact(docs).collect()}
     assert got[3] == ('x Api_Key = "[secret]" token: ab secret=', "x") and got[6][0] == "see [secret] here"
     assert all(got[k] == (TEXTS[k], "x") for k in (1, 2, 7, 9))
+
+
+def test_random_strings_with_few_digits_and_plain_names(spark):
+    """Random strings need no digit; names in capitals or of many short parts aren't random."""
+    random = ["qZpwXkHvLgsWbYTnRcyJdMfE", "xqzjvkwpfhgtbnmrdlcysqzk", "HqZpwX7vLgsWbYTnRcyJdMfE"]
+    plain = ["MAX_CONNECTION_POOL_SIZE_LIMIT", "GL_TEXTURE_CUBE_MAP_POSITIVE_X", "getElementsByTagNameAndClass", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "a/b/c/d/e/f/g/h/i/j/k/l"]
+    docs = spark.createDataFrame(list(enumerate(random + plain)), "doc_id long, text string")
+    got = {r.doc_id: [s.kind for s in r.spans] for r in secretscan.secret_spans(docs).collect()}
+    assert got == {k: ["random"] if k < len(random) else [] for k in got}
