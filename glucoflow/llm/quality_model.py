@@ -20,6 +20,9 @@ BITS = 18
 #: The sum of a text's feature values, however long it is.
 SCALE = 40.0
 
+#: What follows the last word of a text.
+END = np.uint64(1)
+
 _SHAPE = np.arange(256)
 _SHAPE[48:58], _SHAPE[65:91], _SHAPE[97:123], _SHAPE[128:] = 48, 65, 97, 97
 
@@ -31,7 +34,9 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for a, b in runs(offsets):
         words, bounds = hashers[0](data, offsets[a : b + 1])
         shapes = hashers[1](data, offsets[a : b + 1])[0]
-        after = lambda x: np.append(x[1:], x[:1]) * np.uint64(0x9E3779B97F4A7C15) + x
+        is_last = np.zeros(len(words), bool)
+        is_last[bounds[1:][np.diff(bounds) > 0] - 1] = True
+        after = lambda x: np.where(is_last, END, np.append(x[1:], x[:1])) * np.uint64(0x9E3779B97F4A7C15) + x
         out = np.stack([words, after(words), shapes + np.uint64(1), after(shapes)], axis=1)
         yield (out >> np.uint64(64 - BITS)).astype(np.int32).ravel(), bounds * 4
 

@@ -24,6 +24,15 @@ def test_model_on_held_out_documents(spark):
     assert {r.score for r in quality_model.score_quality(odd, none).collect()} == {0.5}
 
 
+def test_scores_do_not_depend_on_neighbouring_rows(spark):
+    weights = np.random.default_rng(5).normal(size=2**quality_model.BITS + 1)
+    rows = [(1, "one"), (2, ""), (3, "two words"), (4, None), (5, "three"), (6, "and four more words")]
+    score = lambda rows: {r.doc_id: r.score for r in quality_model.score_quality(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), weights).collect()}
+    together = score(rows)
+    for row in rows:
+        assert abs(score([row])[row[0]] - together[row[0]]) < 1e-6
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
