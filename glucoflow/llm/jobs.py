@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoflow.llm import byte_bpe, language, licenses, mixing, near_text, near_vectors, quality_model, quality_rules, secretscan, urls
+from glucoflow.llm import byte_bpe, language, licenses, mixing, near_text, near_vectors, quality_model, quality_rules, secretscan, token_counts, urls
 from glucoflow.sources.tables import read_table
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -47,6 +47,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "n_inside_character")
 
 
+def token_sizes(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of each document, by source weights 5, 2, 1."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
