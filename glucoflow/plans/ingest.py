@@ -1,7 +1,8 @@
 """Ingest jobs: clean sensor readings and pump events from raw export lines.
 
 Each function takes a Spark session and the folder holding the study tables and returns a
-DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the driver. Cleaning jobs also write the clean table and the
+lines that they couldn't read, with the reason, as ``clean`` and ``quarantine`` in a new folder.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoflow.session import cut_lineage
+from glucoflow.session import cut_lineage, new_path
 from glucoflow.sources import exports
 from glucoflow.sources.tables import read_table
 
@@ -26,14 +27,37 @@ def pump_events(spark: SparkSession, data_dir: str, materialize: bool = False) -
     return cut_lineage(e) if materialize else e
 
 
-def cgm_readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written(clean: DataFrame, bad: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write both tables below ``out``, or a folder of their own, and return the clean one as stored."""
+    out = (out or new_path(clean.sparkSession, name)).rstrip("/")
+    clean.write.parquet(f"{out}/clean")
+    bad.write.parquet(f"{out}/quarantine")
+    return clean.sparkSession.read.schema(clean.schema).parquet(f"{out}/clean")
+
+
+def cgm_readings_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One clean row per distinct sensor reading per patient, numbered in time order."""
-    return readings(spark, data_dir)
+    return _written(readings(spark, data_dir), exports.quarantine(read_table(spark, data_dir, "cgm_rows"), "cgm"), out, "cgm-readings")
 
 
-def pump_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def pump_events_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One clean row per distinct pump event per patient, numbered in time order."""
-    return pump_events(spark, data_dir)
+    return _written(pump_events(spark, data_dir), exports.quarantine(read_table(spark, data_dir, "pump_rows"), "pump"), out, "pump-events")
+
+
+def import_device_files(cgm_lines: DataFrame, pump_lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Clean readings and pump events of device files, as read by ``sources.devicefiles.read_export``.
+
+    One row per reading (``device_kind`` 'cgm') or event ('pump'), numbered per patient in time order.
+    """
+    clean = {"cgm": exports.clean_readings(cgm_lines), "pump": exports.clean_pump_events(pump_lines)}
+    values = {"glucose": "double", "carbs": "double", "bolus": "double", "alarm": "string"}
+    cgm, pump = (
+        rows.select(F.lit(kind).alias("device_kind"), "patient_id", "seq", "ts", *[(F.col(c) if c in rows.columns else F.lit(None).cast(t)).alias(c) for c, t in values.items()])
+        for kind, rows in clean.items()
+    )
+    bad = exports.quarantine(cgm_lines, "cgm").union(exports.quarantine(pump_lines, "pump"))
+    return _written(cgm.union(pump), bad, out, "device-files")
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from glucoflow.operators import quality as q
 from glucoflow.operators import scaling
 from glucoflow.plans import meals
 from glucoflow.session import cut_lineage, new_path, path_exists, scratch_path
+from glucoflow.sources.devicefiles import read_window_matrix
 from glucoflow.sources.tables import read_table
 from glucoflow.sources.textio import write_lines
 
@@ -78,7 +79,7 @@ def train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = N
     rows = _detection_rows(spark, data_dir)
     model = det.fit_meal_detector(rows)
     path = _model_dir(spark, model_dir)
-    model.write().overwrite().save(path)
+    model.save(path)
     return model, path, rows
 
 
@@ -105,7 +106,7 @@ def meal_detector_cross_validation(spark: SparkSession, data_dir: str, k: int =
         per_fold = per_fold.unionByName(p)
     mean = per_fold.agg(F.lit(None).cast("int").alias("fold"), F.sum("n_test").alias("n_test"), F.avg("accuracy").alias("accuracy"))
     final = det.fit_meal_detector(rows)
-    final.write().overwrite().save(_model_dir(spark, model_dir))
+    final.save(_model_dir(spark, model_dir))
     return per_fold.select(F.col("fold").cast("int"), F.col("n_test").cast("long"), "accuracy").unionByName(
         mean.select("fold", F.col("n_test").cast("long"), "accuracy"))
 
@@ -117,15 +118,38 @@ def score_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
     return windows.select("window_id").join(scored.select("window_id", "prediction"), "window_id", "left")
 
 
+def saved_detector(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
+    """The detector as saved in ``model_dir``, trained and saved first when there is none."""
+    if not (model_dir and path_exists(spark, model_dir.rstrip("/") + "/metadata")):
+        _, model_dir, _ = train_and_save(spark, data_dir, model_dir)
+    return PipelineModel.load(model_dir)
+
+
+def score_window_file(spark: SparkSession, paths: str | list[str], model: PipelineModel, out: str | None = None) -> DataFrame:
+    """Score a headerless text matrix with one window on each line: ``(line_no, glucose_values, scorable, prediction)``.
+
+    Lines with 24 cells or more, the last 24 filled, get 1 (meal) or 0; others get none. Results are also
+    written to ``out``, or a new folder, as text: one line for each of the matrix, in its order, empty
+    where there is no prediction.
+    """
+    windows = cut_lineage(read_window_matrix(spark, paths)).withColumn("window_id", F.col("line_no"))
+    scored = cut_lineage(
+        windows.join(meals.check_windows(windows).select("window_id", "scorable"), "window_id")
+        .join(score_windows(model, windows), "window_id")
+        .select("line_no", "glucose_values", "scorable", "prediction")
+    )
+    _write_predictions(scored, out or new_path(spark, "window-file"), "line_no")
+    return scored
+
+
+def _write_predictions(scored: DataFrame, path: str, order: str) -> None:
+    write_lines(scored.select(order, F.coalesce(F.col("prediction").cast("string"), F.lit("")).alias("line")), path, [order])
+
+
 def meal_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Score every submitted window with the saved detector (trained first when ``model_dir`` holds none)."""
-    if model_dir and path_exists(spark, model_dir.rstrip("/") + "/metadata"):
-        path = model_dir
-    else:
-        _, path, _ = train_and_save(spark, data_dir, model_dir)
-    res = cut_lineage(score_windows(PipelineModel.load(path), read_table(spark, data_dir, "unscored_windows")))
-    write_lines(res.select("window_id", F.coalesce(F.col("prediction").cast("string"), F.lit("")).alias("line")),
-                out or new_path(spark, "meal-predictions"), ["window_id"])
+    res = cut_lineage(score_windows(saved_detector(spark, data_dir, model_dir), read_table(spark, data_dir, "unscored_windows")))
+    _write_predictions(res, out or new_path(spark, "meal-predictions"), "window_id")
     return res
 
 
@@ -234,5 +258,5 @@ def clustering_quality_report(spark: SparkSession, data_dir: str, out: str | Non
     rep = rows[0].unionByName(rows[1])
     of = lambda metric, method: F.coalesce(F.max(F.when(F.col("method") == method, F.col(metric))).cast("string"), F.lit(""))
     line = rep.agg(F.concat_ws(",", *[of(m, k) for m in ("sse", "entropy", "purity") for k in ("kmeans", "dbscan")]).alias("line"))
-    line.write.mode("overwrite").text(out or new_path(spark, "clustering-quality"))
+    line.write.text(out or new_path(spark, "clustering-quality"))
     return rep

@@ -66,7 +66,7 @@ def _time_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_in_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Share of time in six bands per patient, mode and part of day, written to ``out`` or a new folder."""
     tir = cut_lineage(_time_in_range(spark, data_dir))
-    tir.write.mode("overwrite").parquet(out or new_path(spark, "time-in-range"))
+    tir.write.parquet(out or new_path(spark, "time-in-range"))
     return tir
 
 

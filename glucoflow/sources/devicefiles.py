@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucoflow.operators.series import number_rows
+from glucoflow.session import small_side, stored
+
 #: Export columns by the title that the device gives them, with their types.
 CGM_TITLES = {
     "Sensor Glucose (mg/dL)": ("sensor_glucose", "double"),
@@ -21,31 +24,69 @@ PUMP_TITLES = {
 LINE_TITLES = {"Index": ("row_index", "bigint"), "Date": ("date_text", "string"), "Time": ("time_text", "string")}
 
 
-def read_export(spark: SparkSession, paths: str | list[str], titles: dict[str, tuple[str, str]], patient_id: Column, clinic_id: Column | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    paths: str | list[str],
+    titles: dict[str, tuple[str, str]],
+    patient_id: Column,
+    clinic_id: Column | None = None,
+    upload_id: Column | None = None,
+    received_at: Column | None = None,
+    max_columns: int = 64,
+) -> DataFrame:
     """Lines of headed CSV exports with the columns that cleaning expects.
 
-    ``titles`` is ``CGM_TITLES`` or ``PUMP_TITLES``; ``patient_id`` is a literal, or an expression of
-    ``_metadata.file_path`` where files are named by patient. A file is one upload, received when it was
-    last changed. Missing titles, empty cells and numbers that can't be read give null, and other titles
-    are left out. All files of a call must have the same header, else the read fails.
+    ``titles`` is ``CGM_TITLES`` or ``PUMP_TITLES``. ``patient_id`` and the other facts about a file are
+    literals, or expressions of ``_metadata.file_path`` where the path tells them. By default a file is one
+    upload, received when it was last changed.
+
+    Each file has its own header, the line with the titles ``Date`` and ``Time``, so files may order their
+    columns as they like; other titles are left out and missing ones give null. Cells may be quoted and
+    hold commas, quotes (doubled) and line breaks, which become LF where the file's lines end in CR LF. Empty cells and numbers that can't be read are null.
+    Without the title ``Index``, lines are numbered as they stand in the file. Lines above the header and
+    those of a file without one have no date, so that they end in quarantine.
+
+    As cells may hold line breaks, a file is read by one task; a study has many files of some megabytes.
+    They are parsed once, into a table in the checkpoint folder. A file with more than ``max_columns``
+    columns fails the read.
     """
-    lines = spark.read.option("header", True).option("enforceSchema", False).csv(paths)
-    cell = lambda title, kind: F.col(f"`{title}`").try_cast(kind) if title in lines.columns else F.lit(None).cast(kind)
-    return lines.select(
-        patient_id.cast("bigint").alias("patient_id"),
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
-        (F.lit(None) if clinic_id is None else clinic_id).cast("bigint").alias("clinic_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        *[cell(title, kind).alias(name) for title, (name, kind) in (LINE_TITLES | titles).items()],
+    names = [f"c{k}" for k in range(max_columns + 1)]
+    cells = spark.read.option("multiLine", True).option("escape", '"').schema(", ".join(f"{c} string" for c in names)).csv(paths)
+    path = F.col("_metadata.file_path")
+    lines = stored(
+        cells.select(
+            F.xxhash64(path).alias("file"),
+            patient_id.cast("bigint").alias("patient_id"),
+            (F.xxhash64(path) if upload_id is None else upload_id).cast("bigint").alias("upload_id"),
+            (F.lit(None) if clinic_id is None else clinic_id).cast("bigint").alias("clinic_id"),
+            (F.col("_metadata.file_modification_time") if received_at is None else received_at).cast("timestamp_ntz").alias("received_at"),
+            F.monotonically_increasing_id().alias("line"),
+            F.when(F.col(names[-1]).isNotNull(), F.raise_error(F.concat(F.lit(f"more than {max_columns} columns in "), path))).otherwise(F.array(*names[:-1])).alias("cells"),
+        ),
+        "export-lines",
     )
+    wanted = LINE_TITLES | titles
+    plain = F.transform("cells", lambda c: F.trim(F.ltrim(c, F.lit("\ufeff"))))
+    is_header = F.array_contains(plain, "Date") & F.array_contains(plain, "Time")
+    places = F.struct(*[F.array_position(plain, title).cast("int").alias(name) for title, (name, _) in wanted.items()])
+    headers = lines.where(is_header).groupBy("file").agg(F.min_by(places, "line").alias("place"), F.min("line").alias("first"))
+    joined = lines.where(~F.coalesce(is_header, F.lit(False))).join(small_side(headers), "file", "left")
+    below = F.col("line") > F.col("first")
+    cell = lambda name: F.when(below, F.nullif(F.get("cells", F.col(f"place.{name}") - 1), F.lit("")))
+    columns = {name: cell(name).try_cast(kind) for name, kind in wanted.values()}
+    columns["row_index"] = F.coalesce(columns["row_index"], "line")
+    return joined.select("patient_id", "upload_id", "clinic_id", "received_at", *[c.alias(name) for name, c in columns.items()])
 
 
 def read_window_matrix(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``(window_id, glucose_values)`` from headerless CSV with a window on each line.
+    """``(line_no, glucose_values)`` from headerless CSV with a window on each line, blank lines included.
 
-    Lines may differ in length; cells that are empty or no number are null, and blank lines are left
-    out. The id is a hash of the line, so equal windows share one, however the files are split.
+    Lines are numbered from 0 as they stand, file after file in order of their names. Large files are read
+    in splits; only the number of lines in each split is added up in order. Lines may differ in length;
+    cells that are empty or no number are null, and a line without text is an empty list.
     """
-    lines = spark.read.text(paths).where(F.trim("value") != "")
+    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    lines = spark.read.text(paths).select("value", split.alias("split"), F.monotonically_increasing_id().alias("place"))
+    numbered = number_rows(lines, [], [F.col("place")], "split", out="line_no")
     values = F.transform(F.split("value", ","), lambda v: F.nanvl(F.trim(v).try_cast("double"), F.lit(None).cast("double")))
-    return lines.select(F.xxhash64("value").alias("window_id"), values.alias("glucose_values"))
+    return numbered.select("line_no", F.when(F.trim("value") != "", values).otherwise(F.array().cast("array<double>")).alias("glucose_values"))
