@@ -69,6 +69,38 @@ def test_dbscan_matches_brute_force(points_df):
     assert [got[i]["is_noise"] for i in range(len(pts))] == [bool(c == -1) for c in cluster]
 
 
+def _core(spark, pts, eps):
+    side = eps / math.sqrt(pts.shape[1])
+    least = {}
+    rows = [(least.setdefault(tuple(np.floor(p / side)), i), *map(float, p)) for i, p in enumerate(pts)]
+    return spark.createDataFrame(rows, ["least", *PC[: pts.shape[1]]])
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_tile_components_match_brute_force(spark, seed):
+    rng = np.random.default_rng(seed)
+    # Two dense slabs whose gap is near eps, scattered points and a thin bridge.
+    pts = np.vstack([rng.uniform(0, 3, (300, 2)), rng.uniform(0, 3, (300, 2)) + [4.0, 0.0], rng.uniform(-3, 12, (120, 2)), [[20.0, 20.0], [20.9, 20.0], [21.8, 20.3]]])
+    core = _core(spark, pts, 1.0)
+    got = {r["least"]: r["label"] for r in cl.tile_components(core, 1.0, PC[:2]).collect()}
+    cluster = brute_dbscan(pts, 1.0, 1)[1]
+    tiles = [r["least"] for r in core.collect()]
+    assert len({(got[t], c) for t, c in zip(tiles, cluster)}) == len(set(cluster.tolist())) == len(set(got.values()))
+
+
+def test_a_dense_cloud_compares_tiles_not_points(spark):
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in (2000, 8000):
+        core = _core(spark, rng.uniform(0, 4, (n, 2)), 1.0)
+        tiles = cl.with_boxes(core, PC[:2])
+        pairs.append(cl.near_tiles(tiles, tiles, 1.0, PC[:2]).count())
+        labelled = cl.tile_components(core, 1.0, PC[:2])
+        assert labelled.select("label").distinct().count() == 1
+        assert cl.unlinked_neighbours(tiles.join(labelled, "least"), 1.0, PC[:2]).isEmpty()
+    assert pairs[1] <= 1.3 * pairs[0]
+
+
 def test_dbscan_all_noise(spark):
     rows = [(1, i, float(10 * i), 0.0, 0.0, 0.0, 0.0) for i in range(5)]
     df = spark.createDataFrame(rows, ["patient_id", "anchor_seq", *PC])
