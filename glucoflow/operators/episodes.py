@@ -107,6 +107,36 @@ def reference_no_meal_windows(series: DataFrame, anchors: DataFrame, start: int
     return w.join(nxt.select("patient_id", "anchor_seq", "anchor_ts"), ["patient_id", "anchor_seq"])
 
 
+def _slot(ts: Column, step_minutes: int) -> Column:
+    """The latest multiple of ``step_minutes`` in the hour at or before ``ts``, on the device clock."""
+    return ts - F.make_dt_interval(mins=F.pmod(F.minute(ts), F.lit(step_minutes)), secs=F.extract(F.lit("SECOND"), ts))
+
+
+def stretches(series: DataFrame, hours: int = 2, step_minutes: int = 30, n: int = 24) -> DataFrame:
+    """``(patient_id, start_ts, window_values)``: overlapping stretches of device time over a whole record.
+
+    A stretch starts at each multiple of ``step_minutes`` in the hour and holds the patient's readings of
+    the next ``hours``; the latest ``n`` are kept, oldest first. Stretches with fewer, or with one of
+    those missing, are left out. Each reading is copied to the stretches that hold it and no others.
+    """
+    offsets = F.array(*[F.lit(k) for k in range(hours * 60 // step_minutes)])
+    dealt = series.select("patient_id", _slot(F.col("ts"), step_minutes).alias("slot"), F.struct("ts", "seq", "glucose").alias("r"), F.explode(offsets).alias("k"))
+    start = F.col("slot") - F.make_dt_interval(mins=F.col("k") * step_minutes)
+    held = dealt.groupBy("patient_id", start.alias("start_ts")).agg(F.array_sort(F.collect_list("r")).alias("r")).where(F.size("r") >= n)
+    values = F.transform(F.slice("r", -n, n), lambda r: r.glucose)
+    return held.select("patient_id", "start_ts", values.alias("window_values")).where(F.forall("window_values", lambda v: v.isNotNull()))
+
+
+def meals_near_stretches(meals: DataFrame, hours: int = 2, step_minutes: int = 30) -> DataFrame:
+    """``(patient_id, start_ts, n_logged)``: meals less than ``hours`` before or after the start of a stretch."""
+    reach = hours * 60 // step_minutes
+    slot = _slot(F.col("ts"), step_minutes)
+    starts = F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda k: slot + F.make_dt_interval(mins=k * step_minutes))
+    dealt = meals.select("patient_id", "ts", F.explode(starts).alias("start_ts"))
+    near = F.abs(F.timestamp_diff("SECOND", F.col("start_ts"), F.col("ts"))) < hours * 3600
+    return dealt.where(near).groupBy("patient_id", "start_ts").agg(F.count("*").alias("n_logged"))
+
+
 def meal_time_glucose(windows: DataFrame, position: int = MEAL_TIME_POSITION) -> DataFrame:
     """The reading at ``position`` (1-based, oldest first) of each meal window, and its time."""
     return windows.select("patient_id", "anchor_seq", "anchor_ts",

@@ -69,16 +69,17 @@ def classify_readings(readings: DataFrame, switches: DataFrame, bad_days: DataFr
     """Kept readings labelled with mode, part of day and the six bands.
 
     Bad days are removed first; the rest are renumbered and interpolated by that new position,
-    so a dropped day does not stretch the gap it leaves.
+    so a dropped day does not stretch the gap it leaves. The switch comes with each day, so readings
+    stay dealt by patient and day.
     """
     if "cal_day" not in readings.columns:
         readings = readings.withColumn("cal_day", F.to_date("ts"))
     kept = readings.join(bad_days.select("patient_id", "cal_day"), ["patient_id", "cal_day"], "left_anti")
     kept = number_rows(kept, "patient_id", [F.col("seq")], "cal_day", out="_pos")
     filled = fill_linear(kept, "patient_id", "_pos", "glucose", "cal_day", out="_g")
-    sw = switches.select("patient_id", "switch_ts")
+    days = kept.groupBy("patient_id", "cal_day").agg(F.lit(1)).join(switches.select("patient_id", "switch_ts"), "patient_id", "left")
     mode = F.when(F.col("switch_ts").isNull() | (F.col("ts") <= F.col("switch_ts")), F.lit("manual")).otherwise(F.lit("auto"))
-    return (filled.join(sw, "patient_id", "left")
+    return (filled.join(days.select("patient_id", "cal_day", "switch_ts"), ["patient_id", "cal_day"])
             .select("patient_id", "seq", "ts", F.col("_g").alias("glucose"), mode.alias("mode"),
                     day_part(F.col("ts")).alias("day_part"), *band_columns(F.col("_g"))))
 
@@ -182,6 +183,17 @@ def glucose_variability(classified: DataFrame) -> DataFrame:
         F.when(mean != 0, 100 * F.col("sd") / mean).alias("cv_pct"), (3.31 + 0.02392 * mean).alias("gmi_pct"))
 
 
+def ambulatory_profile(classified: DataFrame, percentiles: tuple[int, ...] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """A patient's typical day: per mode and hour of the device clock, the number of values and their percentiles.
+
+    Percentiles are exact, linear between neighbouring values. Tasks and groups hold counts of distinct
+    values, not the values, so a long record costs no more than its variety.
+    """
+    ranks = F.percentile("glucose", F.array(*[F.lit(p / 100) for p in percentiles]))
+    hours = classified.where(F.col("glucose").isNotNull()).groupBy("patient_id", "mode", F.hour("ts").alias("hour_of_day")).agg(F.count("*").alias("n"), ranks.alias("_p"))
+    return hours.select("patient_id", "mode", "hour_of_day", "n", *[F.col("_p")[k].alias(f"p{p:02d}") for k, p in enumerate(percentiles)])
+
+
 def low_glucose_episodes(readings: DataFrame, below: float = 70.0, minutes: int = 15) -> DataFrame:
     """Runs of consecutive readings under ``below``, each at most ``minutes`` after the one before,
     that last ``minutes`` or more: start, end, duration, lowest value and number of readings.
@@ -197,11 +209,11 @@ def low_glucose_episodes(readings: DataFrame, below: float = 70.0, minutes: int
     ends = r.groupBy(*day).agg(F.max(row).alias("_last")).select(*day, F.lag("_last").over(days).alias("_before"))
     r = r.withColumn("_prev", F.lag(row).over(inside)).join(ends, day).withColumn("_prev", F.coalesce("_prev", "_before"))
     joined = (F.col("_prev.glucose") < below) & (F.timestamp_diff("SECOND", F.col("_prev.ts"), F.col("ts")) <= 60 * minutes)
-    low = r.where(F.col("glucose") < below).withColumn("_start", F.when(~F.coalesce(joined, F.lit(False)), F.col("ts")))
+    low = r.where(F.col("glucose") < below).withColumn("_start", F.when(~F.coalesce(joined, F.lit(False)), F.struct("seq", "ts")))
     low = low.withColumn("_from", F.last("_start", True).over(inside))
     carried = low.groupBy(*day).agg(F.max("_start").alias("_s")).select(*day, F.last("_s", True).over(earlier).alias("_carried"))
-    runs = low.join(carried, day).groupBy("patient_id", F.coalesce("_from", "_carried").alias("start_ts")).agg(
+    runs = low.join(carried, day).groupBy("patient_id", F.coalesce("_from", "_carried").alias("_first")).agg(
         F.max("ts").alias("end_ts"), F.min("glucose").alias("nadir"), F.count(F.lit(1)).alias("n_readings"))
     duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 60.0
-    return (runs.withColumn("duration_min", duration).where(F.col("duration_min") >= minutes)
+    return (runs.withColumn("start_ts", F.col("_first.ts")).withColumn("duration_min", duration).where(F.col("duration_min") >= minutes)
             .select("patient_id", "start_ts", "end_ts", "duration_min", "nadir", "n_readings"))

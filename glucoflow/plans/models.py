@@ -8,9 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoflow.functions.windowfeatures import CLUSTERING_FEATURES, DETECTION_FEATURES
+from glucoflow.functions.windowfeatures import CLUSTERING_FEATURES, DETECTION_FEATURES, with_window_features
 from glucoflow.operators import clustering as cl
 from glucoflow.operators import detection as det
+from glucoflow.operators import episodes
 from glucoflow.operators import quality as q
 from glucoflow.operators import scaling
 from glucoflow.plans import meals
@@ -153,6 +154,21 @@ def meal_predictions(spark: SparkSession, data_dir: str, model_dir: str | None =
     return res
 
 
+def unlogged_meals(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Two-hour stretches of every record, scored by the saved detector, with the meals logged around them.
+
+    A stretch is suspected to hold a meal missing from the pump log if the detector sees a meal and none
+    was logged from two hours before its start to its end. Only stretches within the pump's record count.
+    """
+    model, job = saved_detector(spark, data_dir, model_dir), meals.MealJob(spark, data_dir)
+    covered = job.events.groupBy("patient_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    held = episodes.stretches(job.series).join(covered, "patient_id").where((F.col("start_ts") >= F.col("first_ts")) & (F.col("start_ts") + episodes.minutes(120) <= F.col("last_ts")))
+    rows = with_window_features(held, F.col("window_values"), ["patient_id", "start_ts"], DETECTION_FEATURES)
+    scored = det.predict(model, rows.withColumn("label", F.lit(0))).join(episodes.meals_near_stretches(job.meals(False)), ["patient_id", "start_ts"], "left")
+    n_logged = F.coalesce("n_logged", F.lit(0))
+    return scored.select("patient_id", "start_ts", n_logged.alias("n_logged"), "prediction", ((F.col("prediction") == 1) & (n_logged == 0)).alias("suspected"))
+
+
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy overall (patient_id null) and per patient."""
     pred = cut_lineage(meal_detector_training(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoflow.operators import ranges
-from glucoflow.plans.ingest import readings
+from glucoflow.operators import insulin, ranges
+from glucoflow.plans.ingest import pump_events, readings
 from glucoflow.session import cut_lineage, new_path
 from glucoflow.sources import exports
 from glucoflow.sources.tables import read_table
@@ -101,6 +101,16 @@ def glucose_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.glucose_variability(cut_lineage(classified_readings(spark, data_dir)))
 
 
+def ambulatory_glucose_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glucose percentiles by hour of day per patient and pump mode, the chart read beside time in range."""
+    return ranges.ambulatory_profile(classified_readings(spark, data_dir))
+
+
+def daily_insulin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insulin per patient and day, bolus and basal, with the carbohydrate entered."""
+    return insulin.daily_totals(pump_events(spark, data_dir, materialize=True))
+
+
 def hypoglycemia_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of low glucose that last 15 minutes or more, per patient."""
     return ranges.low_glucose_episodes(readings(spark, data_dir, keep_day=True))
