@@ -1,11 +1,15 @@
 """Meal episodes: meals in the pump log, anchors with meal-free time after them, and the windows
 of sensor readings cut around them.
 
-Windows are cut by position, not by scanning: on a patient's readings numbered 0.. by time
-(``seq``), the readings with lo <= ts <= hi are exactly positions [count(ts < lo), count(ts <= hi) - 1].
+Windows of a few hours are cut by one join on buckets of device time (``near_windows``): an interval
+belongs to the bucket where it starts, and each reading also goes to the bucket before its own. All
+windows of a job, with meals and without, share that join, so readings are shuffled once and no
+patient is processed in one task.
+
+Intervals of any length are cut by position (``cut_windows``): on a patient's readings numbered 0.. by
+time (``seq``), the readings with lo <= ts <= hi are exactly positions [count(ts < lo), count(ts <= hi) - 1].
 Those two counts are exact as-of lookups (``series.count_before``); the kept positions (at most
-``n`` per anchor) are then fetched with an equi-join on (patient_id, seq). No anchor ever gathers
-more than ``n`` readings, however long its interval, and no patient is processed in one task.
+``n`` per anchor) are then fetched with an equi-join on (patient_id, seq).
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucoflow.functions.binning import CARB_BIN_WIDTH, bin_count, fixed_width_bin
+from glucoflow.functions.devicetime import epoch_seconds
 from glucoflow.operators.series import count_before, next_in_order
 
 MEAL_GAP_MINUTES = 120
@@ -24,6 +29,7 @@ MEAL_WINDOW_SIZE = 30
 NO_MEAL_START_MINUTES = 120
 NO_MEAL_END_MINUTES = 240
 NO_MEAL_WINDOW_SIZE = 24
+BUCKET_HOURS = 4  # no shorter than the longest of the spans above
 MEAL_TIME_POSITION = 6  # 1-based position of the meal-time reading in an oldest-first meal window
 
 
@@ -80,20 +86,49 @@ def cut_windows(series: DataFrame, anchors: DataFrame, lo: Column, hi: Column, n
     return w.where((F.size("window_values") == n) & F.forall("window_values", lambda v: v.isNotNull()))
 
 
-def meal_windows(series: DataFrame, anchors: DataFrame, before: int = MEAL_BEFORE_MINUTES,
-                 after: int = MEAL_AFTER_MINUTES, n: int = MEAL_WINDOW_SIZE) -> DataFrame:
-    """Complete meal windows: the latest ``n`` readings in [anchor - before, anchor + after]."""
+def near_windows(series: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Complete windows of ``series`` for each row of ``wanted``, whose columns are kept.
+
+    ``wanted`` has patient_id, lo, hi (at most ``BUCKET_HOURS`` later), n and latest. A window holds the
+    latest or earliest ``n`` readings with lo <= ts <= hi. Rows with fewer, or with a missing value among
+    them, are left out. Adds n_matched, window_values (oldest first) and window_ts.
+    """
+    bucket = lambda ts: F.floor(epoch_seconds(ts) / (BUCKET_HOURS * 3600))
+    asked = wanted.select("patient_id", bucket(F.col("lo")).alias("_bucket"), F.struct(*wanted.columns).alias("_w"))
+    own = bucket(F.col("ts"))
+    held = series.select("patient_id", F.explode(F.array(own - 1, own)).alias("_bucket"), F.struct("seq", "ts", "glucose").alias("_r"))
+    got = asked.join(held, ["patient_id", "_bucket"]).where(F.col("_r.ts").between(F.col("_w.lo"), F.col("_w.hi")))
+    got = got.groupBy("patient_id", "_bucket", "_w").agg(F.sort_array(F.collect_list("_r")).alias("_r")).where(F.size("_r") >= F.col("_w.n"))
+    kept = F.slice("_r", F.when(F.col("_w.latest"), F.size("_r") - F.col("_w.n") + 1).otherwise(1), F.col("_w.n"))
+    rows = got.select("_w.*", F.size("_r").cast("long").alias("n_matched"), kept.alias("_r"))
+    return rows.where(F.forall("_r", lambda r: r["glucose"].isNotNull())).select(
+        *wanted.columns, "n_matched", F.transform("_r", lambda r: r["glucose"]).alias("window_values"), F.transform("_r", lambda r: r["ts"]).alias("window_ts"))
+
+
+def _wanted(anchors: DataFrame, label: int, lo: int, hi: int, n: int, latest: bool) -> DataFrame:
     t = F.col("anchor_ts")
-    w = cut_windows(series, anchors, t - minutes(before), t + minutes(after), n, "last")
-    return w.join(anchors.select("patient_id", "anchor_seq", "anchor_ts", "carbs", "bolus"), ["patient_id", "anchor_seq"])
+    return anchors.select("patient_id", "anchor_seq", "anchor_ts", "carbs", "bolus", F.lit(label).alias("label"),
+                          (t + minutes(lo)).alias("lo"), (t + minutes(hi)).alias("hi"), F.lit(n).alias("n"), F.lit(latest).alias("latest"))
 
 
-def no_meal_windows(series: DataFrame, anchors: DataFrame, start: int = NO_MEAL_START_MINUTES,
-                    end: int = NO_MEAL_END_MINUTES, n: int = NO_MEAL_WINDOW_SIZE) -> DataFrame:
-    """Complete no-meal windows: the earliest ``n`` readings in [anchor + start, anchor + end]."""
-    t = F.col("anchor_ts")
-    w = cut_windows(series, anchors, t + minutes(start), t + minutes(end), n, "first")
-    return w.join(anchors.select("patient_id", "anchor_seq", "anchor_ts"), ["patient_id", "anchor_seq"])
+def wanted_meal_windows(anchors: DataFrame) -> DataFrame:
+    """The latest 30 readings from half an hour before to two hours after each anchor, with label 1."""
+    return _wanted(anchors, 1, -MEAL_BEFORE_MINUTES, MEAL_AFTER_MINUTES, MEAL_WINDOW_SIZE, True)
+
+
+def wanted_no_meal_windows(anchors: DataFrame) -> DataFrame:
+    """The earliest 24 readings from two to four hours after each anchor, with label 0."""
+    return _wanted(anchors, 0, NO_MEAL_START_MINUTES, NO_MEAL_END_MINUTES, NO_MEAL_WINDOW_SIZE, False)
+
+
+def meal_windows(series: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Complete meal windows of ``anchors``."""
+    return near_windows(series, wanted_meal_windows(anchors)).drop("label", "lo", "hi", "n", "latest")
+
+
+def no_meal_windows(series: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Complete no-meal windows of ``anchors``."""
+    return near_windows(series, wanted_no_meal_windows(anchors)).drop("carbs", "bolus", "label", "lo", "hi", "n", "latest")
 
 
 def reference_no_meal_windows(series: DataFrame, anchors: DataFrame, start: int = NO_MEAL_START_MINUTES,
@@ -144,11 +179,10 @@ def meal_time_glucose(windows: DataFrame, position: int = MEAL_TIME_POSITION) ->
                           F.try_element_at("window_values", F.lit(position)).alias("glucose_at_meal"))
 
 
-def labelled_windows(meal: DataFrame, no_meal: DataFrame) -> DataFrame:
-    """Meal windows as class 1 and no-meal windows as class 0."""
-    cols = ["patient_id", "anchor_seq", "label", "window_values"]
-    return (meal.withColumn("label", F.lit(1)).select(*cols)
-            .unionByName(no_meal.withColumn("label", F.lit(0)).select(*cols)))
+def labelled_windows(series: DataFrame, anchors: DataFrame, no_meal_anchors: DataFrame) -> DataFrame:
+    """Complete meal windows as class 1 and no-meal windows as class 0, cut in one join."""
+    wanted = wanted_meal_windows(anchors).union(wanted_no_meal_windows(no_meal_anchors))
+    return near_windows(series, wanted).select("patient_id", "anchor_seq", "label", "window_values")
 
 
 def window_value_stats(windows: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class MealJob:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return ep.labelled_windows(self.windows, self.no_meal_windows)
+        return cut_lineage(ep.labelled_windows(self.series, self.anchors, self.no_meal_anchors))
 
     @cached_property
     def carb_bins(self) -> DataFrame:
