@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucoflow.llm.links import classes, sorted_groups, unite
+from glucoflow.llm.links import sorted_groups, unite
 from glucoflow.llm.words import WordHasher, mixed, runs, shingle_hashes, text_buffers
+from glucoflow.operators.graph import connected_components
 from glucoflow.session import cut_lineage, small_side, stored
 
 TREES, DEPTH = 10, 6
@@ -48,11 +49,12 @@ def _shingle_sets(n: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
+                        batch.column(2).slice(a, b - a),
                         pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in found], pa.binary()),
                         pa.array([_signature(s) if len(s) else None for s in found], pa.binary()),
                         pa.array([s.tobytes() for s in found], pa.binary()),
                     ],
-                    ["id", "form", "signature", "shingles"],
+                    ["id", "row", "form", "signature", "shingles"],
                 )
 
     return sets
@@ -64,8 +66,14 @@ def chance_found(similarity: float, depth: int, trees: int = TREES) -> float:
 
 
 def search_depth(threshold: float, recall: float) -> int:
-    """The greatest depth at which pairs of similarity ``threshold`` are found with chance ``recall``, or 1."""
-    return max((d for d in range(1, DEPTH + 1) if chance_found(threshold, d) >= recall), default=1)
+    """The greatest depth at which pairs of similarity ``threshold`` are found with chance ``recall``.
+
+    Raises ``ValueError`` where even single values are shared too rarely.
+    """
+    depths = [d for d in range(1, DEPTH + 1) if chance_found(threshold, d) >= recall]
+    if not depths:
+        raise ValueError(f"{TREES} trees can't find pairs of similarity {threshold} with recall {recall}")
+    return max(depths)
 
 
 def _common(shingles: list[np.ndarray], i: int, others: np.ndarray, mark: np.ndarray) -> np.ndarray:
@@ -112,8 +120,6 @@ def _verify(depth: int, threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, ("node", "low", "high")):
             if len(rows) > 1:
-                once = np.unique(rows["id"].to_numpy(), return_index=True)[1]
-                rows = rows.take(pa.array(once)) if len(once) < len(rows) else rows
                 get = lambda c: rows[c].to_numpy()
                 sets = rows["signature"].to_pylist(), rows["shingles"].to_pylist()
                 ids, root, links = _links_in_group(get("id"), get("copies"), get("block"), *sets, int(get("tree")[0]), depth, threshold)
@@ -143,29 +149,51 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     often as they occur. Shingles are 32-bit hashes, which changes a similarity by less than one in a
     million for texts of some thousand words.
 
-    Null and empty texts and texts without a word link with nothing. Rows that share an id count as one
-    document of the class; a row without an id gets the class of its copies, or none.
+    Null and empty texts and texts without a word link with nothing. The search tells texts apart by
+    their shingles, not by ids, so rows without an id and rows that share one keep their links. A row
+    without an id stands for its class only where no row of the class has one; ``class_id`` is then null.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind, depth = docs.schema[id_col].dataType.simpleString(), search_depth(threshold, recall)
     sets = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            _shingle_sets(n), f"id {kind}, form binary, signature binary, shingles binary"
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row")).mapInArrow(
+            _shingle_sets(n), f"id {kind}, row long, form binary, signature binary, shingles binary"
         ),
         "shingles",
     )
     forms = cut_lineage(
-        sets.where("form IS NOT NULL").groupBy("form").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
+        sets.where("form IS NOT NULL").groupBy("form").agg(F.min("row").alias("row"), F.min("id").alias("least"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
     )
-    depth = search_depth(threshold, recall)
-    members = cut_lineage(_candidates(forms.where("id IS NOT NULL"), depth))
+    members = cut_lineage(_candidates(forms.withColumnRenamed("row", "id"), depth))
     wanted = small_side(cut_lineage(members.select("id").distinct()))
-    chosen = sets.join(wanted, "id", "left_semi").join(forms.select("id", "form"), ["id", "form"], "left_semi")
+    chosen = sets.select(F.col("row").alias("id"), "signature", "shingles").join(wanted, "id", "left_semi")
     dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = dealt.select("id", "copies", "tree", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = cut_lineage(
-        dealt.join(chosen.select("id", "signature", "shingles"), "id")
+        dealt.join(chosen, "id")
         .repartition("node", "low", "high")
         .sortWithinPartitions("node", "low", "high", "id")
-        .mapInArrow(_verify(depth, threshold), f"id {kind}, root {kind}, links long")
+        .mapInArrow(_verify(depth, threshold), "id long, root long, links long")
+    )
+    return _classes(sets.select("id", "form"), forms.drop("signature"), links).withColumnRenamed("id", id_col)
+
+
+def _classes(rows: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
+    """One row for each of ``rows`` (id, form); ``links`` joins the ``row`` that stands for each form."""
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = connected_components(links, "id", "root").withColumnRenamed("node", "row")
+    linked = cut_lineage(forms.join(groups, "row").join(counts.withColumnRenamed("id", "row"), "row", "left"))
+    names = linked.groupBy("component").agg(F.min("least").alias("class_id"), F.min("row").alias("first"))
+    linked = linked.join(names, "component").select("form", "class_id", "first", "links")
+    alone = F.col("first").isNull()
+    named = forms.join(linked, "form", "left").select(
+        "form",
+        F.when(alone, F.col("least")).otherwise(F.col("class_id")).alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    in_class = F.col("n_links").isNotNull()
+    return rows.join(named, "form", "left").select(
+        "id",
+        F.when(in_class, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(in_class & F.col("class_id").isNotNull(), F.coalesce(F.col("id") == F.col("class_id"), F.lit(False))).otherwise(True).alias("kept"),
     )
-    return classes(sets.select("id", "form"), forms.select("form", "id", "copies"), links, id_col, "class_id")

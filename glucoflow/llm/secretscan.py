@@ -22,10 +22,13 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Strings that may be random have so many characters or more.
+SHORTEST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 #: Numbers, alphabets, DNA, chains of single letters, MD5 and SHA digests, and UUIDs.
 KNOWN = re.compile(r"(abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ)+|[ACGT]+|[A-Za-z]([_=+/-][A-Za-z])+[_=+/-]?|[0-9_=+/-]+|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
+JOINTS = "_=+/-"
 MARKS = re.compile(r"[_=+/-]+")
 #: Words of one case, or with a first capital, between marks, with one digit at most.
 NAME = re.compile(r"(?!.*[0-9].*[0-9])[_=+/-]*([A-Z]?[a-z0-9]+|[A-Z0-9]+)([_=+/-]+([A-Z]?[a-z0-9]+|[A-Z0-9]+))+[_=+/-]*")
@@ -45,16 +48,28 @@ def find_spans(text: str, tokens: Callable[[str], int], chars_per_token: float =
     for m in CANDIDATE.finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
-        if at < len(taken) and taken[at][0] < m.end():
-            continue
-        word = m[0]
-        if KNOWN.fullmatch(word):
-            continue
-        if len(word) < chars_per_token * tokens(MARKS.sub(" ", word).lower() if NAME.fullmatch(word) else word):
-            found.append((m.start(), 3, m.end(), m.start()))
+        for start, end in _left_over(m.start(), m.end(), taken, at):
+            word = text[start:end]
+            if start > m.start():
+                word = word.lstrip(JOINTS)
+            if end < m.end():
+                word = word.rstrip(JOINTS)
+            if len(word) < SHORTEST or KNOWN.fullmatch(word):
+                continue
+            if len(word) < chars_per_token * tokens(MARKS.sub(" ", word).lower() if NAME.fullmatch(word) else word):
+                start = text.index(word, start)
+                found.append((start, 3, start + len(word), start))
     return sorted(found)
 
 
+def _left_over(start: int, end: int, taken: list[tuple[int, int]], at: int) -> Iterator[tuple[int, int]]:
+    """The parts of a candidate that the spans from ``taken[at]`` on leave; some may be empty."""
+    while at < len(taken) and taken[at][0] < end:
+        yield start, taken[at][0]
+        start, at = max(start, taken[at][1]), at + 1
+    yield start, end
+
+
 def _token_counter(data: bytes) -> Callable[[str], int]:
     import tiktoken
 
@@ -69,7 +84,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, spans)`` for every row; places are code points, ends exclusive.
 
     Spans of one kind don't overlap; those of different kinds may, except that random strings are
-    reported only where no other kind is. A null or empty text has no spans.
+    reported only where no other kind is: what those leave of a string is judged by itself. A null or empty text has no spans.
     """
     data = ranks or read_ranks()
 

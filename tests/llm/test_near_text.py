@@ -2,6 +2,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from glucoflow.llm.near_text import chance_found, near_copies, search_depth
 
 
@@ -56,6 +58,20 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_with_shared_or_missing_ids_keep_their_links(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(5, a), (5, b), (7, a + " z"), (6, b + " z"), (None, c), (8, c + " z"), (None, "lone d e f g"), (None, "lone d e f g h"), (None, a + " y")]
+    got = sorted(((r.doc_id, r.class_id, r.n_links, r.kept) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == sorted(
+        [(5, 5, 2, True), (5, 5, 1, True), (7, 5, 2, False), (6, 5, 1, False), (None, 8, 1, False), (8, 8, 1, True), (None, None, 0, True), (None, None, 0, True), (None, 5, 2, False)], key=str
+    )
+
+
+def test_a_recall_out_of_reach_is_an_error():
+    with pytest.raises(ValueError, match="recall"):
+        search_depth(0.2, 0.99)
+
+
 def _edited(rng, base, changes):
     """The words with some replaced by new ones, far enough apart to change five shingles each."""
     words = list(base)

@@ -13,6 +13,7 @@ TEXTS = {
     7: "123e4567-e89b-12d3-a456-426614174000 " + "AB12" * 10 + " internationalisation_of_everything_2_3",
     8: "ſecret=abcdefg toKen=abcdefg",
     9: "plain words " * 20000,
+    10: f"{'0a' * 12}-{RANDOM}/{'0b' * 12} {'0a' * 12}-short",
 }
 
 
@@ -22,6 +23,7 @@ def test_spans(spark):
     assert got == {
         1: [], 2: [], 3: [("assign", 2, 19)], 4: [("access", 20, 40)], 5: [("hex", 5, 29)],
         6: [("random", 4, 4 + len(RANDOM))], 7: [], 8: [("assign", 15, 28)], 9: [],
+        10: [("hex", 0, 24), ("random", 25, 25 + len(RANDOM)), ("hex", 26 + len(RANDOM), 50 + len(RANDOM)), ("hex", 51 + len(RANDOM), 75 + len(RANDOM))],
     }
     assert secretscan.secret_spans(docs.limit(0)).count() == 0
 
@@ -31,6 +33,7 @@ def test_redaction_keeps_names_and_other_texts(spark):
     got = {r.doc_id: (r.text, r.spans) for r in secretscan.redact(docs).collect()}
     assert got[3] == ('x Api_Key = "[secret]" token: ab secret=', "x") and got[6][0] == "see [secret] here"
     assert all(got[k] == (TEXTS[k], "x") for k in (1, 2, 7, 9))
+    assert got[10][0] == "[secret]-[secret]/[secret] [secret]-short"
 
 
 def test_random_strings_with_few_digits_and_plain_names(spark):
