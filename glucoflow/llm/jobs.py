@@ -55,7 +55,7 @@ def token_sizes(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFr
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of each document, by source weights 5, 2, 1."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("virtual_pass")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,11 @@ def mix_sources(
     budget: float = 1.5,
     repeats: float = 2.0,
 ) -> DataFrame:
-    """What the mix takes of each document: ``(id, size, source_size, target, taken, virtual_finish)``.
+    """What the mix takes of each document: ``(id, size, source_size, target, taken, virtual_finish, virtual_pass)``.
 
     The budget is ``budget`` times the words of all documents. ``taken`` counts words, with those of a
     second pass; the document that a source is playing when the mix ends is taken in part. Rows come
-    sorted by ``virtual_finish`` of the first pass. The shuffle is a hash of the id, so reruns agree.
+    sorted by ``virtual_finish`` of the first pass; each later one ends ``virtual_pass`` after the one before. The shuffle is a hash of the id, so reruns agree.
     Null and empty texts have size 0 and null sources form one source; repeated rows count each.
     """
     shuffled = F.pmod(F.xxhash64(F.lit("mix"), id_col), F.lit(1 << 40))
@@ -73,18 +73,23 @@ def mix_sources(
     laps = range(max(1, -int(-repeats // 1)))
     rows = sized.join(sums, F.expr("source <=> s1 AND slice = s2")).withColumn("start", start)
     return rows.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", sum((played(k) for k in laps), F.lit(0)).cast("long").alias("taken"), ((F.col("start") + F.col("size")) / F.col("weight")).alias("virtual_finish")
+        F.col("id").alias(id_col), "size", "source_size", "target", sum((played(k) for k in laps), F.lit(0)).cast("long").alias("taken"), ((F.col("start") + F.col("size")) / F.col("weight")).alias("virtual_finish"),
+        (F.col("source_size") / F.col("weight")).alias("virtual_pass"),
     ).orderBy("virtual_finish", id_col)
 
 
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """The mixed documents themselves: each row as often as the mix takes it, always whole.
+    """The mixed documents themselves in the order of the mix: each row as often as the mix takes it, always whole.
+
+    Every pass of a document has its own virtual finish time, so its copies lie apart and any beginning of
+    the result holds the sources near their weights.
 
     A part of a document counts as the whole. Texts without words add nothing to a mix and go. Rows are
     told apart by id and text; equal rows are all taken as often as the one that is taken most.
     """
     keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
     taken = mix_sources(keyed, "__key", text_col=text_col, **how).where("taken > 0")
-    copies = taken.groupBy("__key").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
-    rows = keyed.join(copies, "__key").withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies")))
-    return rows.drop("__key", "__copies")
+    copies = F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int")
+    times = F.transform(F.sequence(F.lit(0), copies - 1), lambda k: F.min("virtual_finish") + k * F.max("virtual_pass"))
+    rows = keyed.join(taken.groupBy("__key").agg(times.alias("__times")), "__key").withColumn("__time", F.explode("__times"))
+    return rows.orderBy("__time", "__key").drop("__key", "__times", "__time")

@@ -47,3 +47,18 @@ def test_whole_documents_and_empty_tables(spark):
     assert mixed.columns == docs.columns and mixed.exceptAll(docs.union(docs)).count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     assert mixing.mix_sources(docs.where("doc_id = 0").withColumn("text", docs.text.substr(1, 0))).first().taken == 0
+
+
+def test_any_beginning_of_the_mix_holds_sources_by_weight(spark):
+    sizes = {"a": 400, "b": 400, "c": 400}
+    rows = [(k, source, "w " * 10) for source, n in sizes.items() for k in range(n)]
+    rows = [(i, source, text) for i, (_, source, text) in enumerate(rows)]
+    mix = [r.source for r in mixing.repeat_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()]
+    for n in (160, 400, 800):
+        got = [mix[:n].count(s) / n for s in sizes]
+        assert all(abs(g - w) < 0.03 for g, w in zip(got, (5 / 8, 2 / 8, 1 / 8))), (n, got)
+    again = mixing.repeat_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).select("doc_id").collect()
+    place = {}
+    for k, (doc_id,) in enumerate(again):
+        place.setdefault(doc_id, []).append(k)
+    assert min(b - a for a, b in (p for p in place.values() if len(p) == 2)) > 300
