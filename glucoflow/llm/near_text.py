@@ -190,6 +190,8 @@ def _classes(rows: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
         F.when(alone, F.col("least")).otherwise(F.col("class_id")).alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    # Stored, so that the next join has two shuffled sides and one form with many copies can be split over tasks.
+    named = cut_lineage(named)
     in_class = F.col("n_links").isNotNull()
     return rows.join(named, "form", "left").select(
         "id",
