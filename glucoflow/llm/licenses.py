@@ -82,7 +82,7 @@ WAYS = (
 #: Notices that name no licence: priority, label, keyword, expression.
 NOTICES = (
     (1, "reserved", "reserved", r"(?:all|some) rights(?: are)? reserved"),
-    (1, "copyright", "copyright", r"copyright (?:c )?(?:[12][0-9]{3} )+(?:by )?"),
+    (1, "copyright", "copyright", r"copyright(?: c)?(?: [12][0-9]{3})+(?: by)?"),
     (2, "public-domain", "domain", r"(?:dedicated to|released into|in|placed in) the public domain"),
     (2, "no-warranty", "warrant", r"without (?:any )?warrant(?:y|ies)(?: or conditions)? of any kind"),
     (2, "proprietary", "permission", r"(?:may not be (?:copied|reproduced|distributed)|no part may be reproduced) without (?:prior )?(?:written )?permission"),

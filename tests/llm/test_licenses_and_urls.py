@@ -20,6 +20,9 @@ def test_licences(spark):
         15: ("Licensed under Creative Commons Attribution-NonCommercial-No Derivatives", 8, [], ["cc-by-nc-nd"]),
         16: ("CC Zero license", 3, [], ["cc0"]),
         17: ("Expat licence; PSF licence", 4, [], ["mit", "python"]),
+        19: ("Copyright (c) 2020 Acme Corp", 5, [], ["copyright"]),
+        20: ("copyright 2019, 2020", 3, [], ["copyright"]),
+        21: ("copyright law of 1909", 4, [], []),
         18: ("Licensed under the Common Development and Distribution License", 8, [], ["cddl"]),
     }
     docs = spark.createDataFrame([(k, t[0], "x") for k, t in texts.items()], "doc_id long, text string, labels string")
