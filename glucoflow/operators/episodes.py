@@ -185,6 +185,11 @@ def labelled_windows(series: DataFrame, anchors: DataFrame, no_meal_anchors: Dat
     return near_windows(series, wanted).select("patient_id", "anchor_seq", "label", "window_values")
 
 
+def gram_range(anchors: DataFrame) -> Column:
+    """The least and greatest grams of all anchors as ``lo`` and ``hi``, from one pass over them."""
+    return anchors.agg(F.min("carbs").alias("lo"), F.max("carbs").alias("hi")).select(F.struct("lo", "hi")).scalar()
+
+
 def window_value_stats(windows: DataFrame, anchors: DataFrame) -> DataFrame:
     """One row: complete windows, extremes and mean of all their values, and the gram range of all anchors."""
     per = windows.select(F.array_min("window_values").alias("mn"), F.array_max("window_values").alias("mx"),
@@ -192,16 +197,14 @@ def window_value_stats(windows: DataFrame, anchors: DataFrame) -> DataFrame:
                          F.size("window_values").alias("k"))
     stats = per.agg(F.count(F.lit(1)).alias("n_windows"), F.min("mn").alias("min_value"), F.max("mx").alias("max_value"),
                     (F.sum("s") / F.sum("k")).alias("mean_value"))
-    carbs = anchors.agg(F.min("carbs").alias("min_carbs"), F.max("carbs").alias("max_carbs"))
-    return stats.select("n_windows", "min_value", "max_value", "mean_value",
-                        carbs.select("min_carbs").scalar().alias("min_carbs"),
-                        carbs.select("max_carbs").scalar().alias("max_carbs"))
+    carbs = gram_range(anchors)
+    return stats.select("n_windows", "min_value", "max_value", "mean_value", carbs["lo"].alias("min_carbs"), carbs["hi"].alias("max_carbs"))
 
 
 def carb_bins(windows: DataFrame, anchors: DataFrame, width: float = CARB_BIN_WIDTH) -> DataFrame:
     """20-gram carbohydrate bin of each complete meal window; extremes come from all anchors."""
-    lo = anchors.select(F.min("carbs")).scalar()
-    hi = anchors.select(F.max("carbs")).scalar()
+    carbs = gram_range(anchors)
+    lo, hi = carbs["lo"], carbs["hi"]
     return windows.select("patient_id", "anchor_seq", "carbs",
                           fixed_width_bin(F.col("carbs"), lo, width).alias("carb_bin"),
                           bin_count(lo, hi, width).alias("num_bins"))

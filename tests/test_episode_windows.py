@@ -60,3 +60,12 @@ def test_reading_at_meal_and_reference_windows(record):
                 want[p, k] = last
     found = ep.reference_no_meal_windows(series, wanted).collect()
     assert {(r.patient_id, r.anchor_seq): r.window_values for r in found} == want
+
+
+def test_bins_and_extremes_come_from_all_anchors(spark):
+    anchors = spark.createDataFrame([(1, 0, 5.0), (1, 1, 25.0), (1, 2, 25.5), (2, 0, 45.0), (2, 1, 66.0)], "patient_id long, anchor_seq long, carbs double")
+    values = spark.createDataFrame([(1, 0, [100.0, 90.0]), (1, 1, [120.0]), (1, 2, [80.0]), (2, 0, [70.0])], "patient_id long, anchor_seq long, window_values array<double>")
+    windows = values.join(anchors, ["patient_id", "anchor_seq"])
+    assert sorted(map(tuple, ep.carb_bins(windows, anchors).collect())) == [(1, 0, 5.0, 1, 4), (1, 1, 25.0, 1, 4), (1, 2, 25.5, 2, 4), (2, 0, 45.0, 2, 4)]
+    assert [tuple(r) for r in ep.window_value_stats(windows, anchors).collect()] == [(4, 70.0, 120.0, 92.0, 5.0, 66.0)]
+    assert [tuple(r) for r in ep.window_value_stats(windows.limit(0), anchors.limit(0)).collect()] == [(0, None, None, None, None, None)]
