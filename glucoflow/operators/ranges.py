@@ -217,3 +217,19 @@ def low_glucose_episodes(readings: DataFrame, below: float = 70.0, minutes: int
     duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 60.0
     return (runs.withColumn("start_ts", F.col("_first.ts")).withColumn("duration_min", duration).where(F.col("duration_min") >= minutes)
             .select("patient_id", "start_ts", "end_ts", "duration_min", "nadir", "n_readings"))
+
+
+def mode_effect(tir: DataFrame) -> DataFrame:
+    """Time in range before and after the switch to automatic mode, paired by patient.
+
+    Only patients with both modes count, each once. Per part of day and band: mean percentages, the mean
+    change, its sample standard deviation and the paired t statistic (null where changes don't vary).
+    """
+    pct = lambda mode: F.max(F.when(F.col("mode") == mode, F.col("pct")))
+    pairs = tir.groupBy("patient_id", "day_part", "band").agg(pct("manual").alias("manual"), pct("auto").alias("auto")).where("manual IS NOT NULL AND auto IS NOT NULL")
+    change = F.col("auto") - F.col("manual")
+    cells = pairs.groupBy("day_part", "band").agg(
+        F.count("*").alias("n_patients"), F.avg("manual").alias("manual_pct"), F.avg("auto").alias("auto_pct"),
+        F.avg(change).alias("mean_change"), F.stddev_samp(change).alias("sd_change"))
+    t = F.col("mean_change") / (F.col("sd_change") / F.sqrt("n_patients"))
+    return cells.withColumn("t_stat", F.when(F.col("sd_change") > 0, t))

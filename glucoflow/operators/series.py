@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glucoflow.functions.devicetime import epoch_seconds
+
 CHUNK = "_chunk"
 
 
@@ -135,3 +137,32 @@ def count_before(series: DataFrame, probes: DataFrame, keys, ts: str, probe_id:
     return hits.groupBy(*keys, *id_cols).agg(
         *[F.max(F.when(F.col("_which") == name, F.col("_cnt"))).alias(name) for _, name, _ in specs]
     )
+
+
+def latest_values(series: DataFrame, probes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """For each distinct ``(key, ts)`` of ``probes``, the latest value of each column in ``values`` at or before it.
+
+    ``series`` has ``key``, ts, seq (in the order of ts) and the value columns, whose nulls are passed over.
+    A value may come from any earlier day: days hand on their latest ones.
+    """
+    held = [F.when(F.col(c).isNotNull(), F.struct("ts", "seq", c)).alias(c) for c in values]
+    rows = series.select(key, "ts", F.lit(False).alias("_probe"), *held)
+    rows = rows.unionByName(probes.select(key, "ts", F.lit(True).alias("_probe")).distinct(), allowMissingColumns=True).withColumn(CHUNK, F.to_date("ts"))
+    upto = Window.partitionBy(key, CHUNK).orderBy("ts", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(key, CHUNK).agg(*[F.max(c).alias(c) for c in values])
+    days = days.select(key, CHUNK, *[F.max(c).over(earlier).alias(f"_{c}") for c in values])
+    found = rows.select(key, CHUNK, "ts", "_probe", *[F.max(c).over(upto).alias(c) for c in values]).where("_probe").join(days, [key, CHUNK])
+    return found.select(key, "ts", *[F.coalesce(c, f"_{c}")[c].alias(c) for c in values])
+
+
+def followed_within(earlier: DataFrame, later: DataFrame, key: str, hours: int) -> DataFrame:
+    """Pairs of rows of one ``key`` where ``later.ts`` is 0 to ``hours`` after ``earlier.ts``, as structs ``a`` and ``b``.
+
+    The join runs on buckets of ``hours``: each earlier row goes to its own bucket and the next one.
+    """
+    bucket = F.floor(epoch_seconds(F.col("ts")) / (hours * 3600))
+    a = earlier.select(key, F.explode(F.array(bucket, bucket + 1)).alias("_bucket"), F.struct(*earlier.columns).alias("a"))
+    b = later.select(key, bucket.alias("_bucket"), F.struct(*later.columns).alias("b"))
+    apart = F.col("b.ts") - F.col("a.ts")
+    return a.join(b, [key, "_bucket"]).where(apart.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(hours)))).select("a", "b")
