@@ -3,7 +3,8 @@
 A vocabulary learned from text spends few tokens on words and many on random characters, so a long
 string with few characters a token is probably random. Digests and identifiers are random too but not
 secret, so strings in their well-known forms are left to the other rules. Names of several words, such
-as constants and paths, are judged by their words in lower case, as capitals and marks cost tokens too.
+as constants and paths, cost tokens for their capitals and marks too, so a string must also fit badly when
+it is cut into words at marks, digits and changes of case.
 """
 
 from __future__ import annotations
@@ -25,20 +26,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings that may be random have so many characters or more.
 SHORTEST = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
-#: Numbers, alphabets, DNA, chains of single letters, MD5 and SHA digests, and UUIDs.
-KNOWN = re.compile(r"(abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ)+|[ACGT]+|[A-Za-z]([_=+/-][A-Za-z])+[_=+/-]?|[0-9_=+/-]+|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Alphabets, numbers, DNA, chains of single letters, MD5 and SHA digests, and UUIDs.
+KNOWN = re.compile(r"(abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ|0123456789|abcdef|ABCDEF|[_=+/-])+|[ACGT]+|[A-Za-z]([_=+/-][A-Za-z])+[_=+/-]?|[0-9_=+/-]+([eE][+-]?[0-9]+)?|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
 JOINTS = "_=+/-"
-MARKS = re.compile(r"[_=+/-]+")
-#: Words of one case, or with a first capital, between marks, with one digit at most.
-NAME = re.compile(r"(?!.*[0-9].*[0-9])[_=+/-]*([A-Z]?[a-z0-9]+|[A-Z0-9]+)([_=+/-]+([A-Z]?[a-z0-9]+|[A-Z0-9]+))+[_=+/-]*")
+#: The words of a name: runs of one case, a capital going with the small letters after it, and numbers.
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[A-Z]|[0-9]+")
 
 
 def find_spans(text: str, tokens: Callable[[str], int], chars_per_token: float = 2.0) -> list[tuple[int, int, int, int]]:
     """Spans ``(start, kind, end, secret_start)`` in order; ``kind`` is a place in ``KINDS``.
 
     ``tokens`` counts the tokens of a string. A string of 20 characters or more is random if it has
-    no well-known form and fewer than ``chars_per_token`` characters a token.
+    no well-known form and fewer than ``chars_per_token`` characters a token, whole and cut into words.
     """
     found = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
@@ -56,7 +56,8 @@ def find_spans(text: str, tokens: Callable[[str], int], chars_per_token: float =
                 word = word.rstrip(JOINTS)
             if len(word) < SHORTEST or KNOWN.fullmatch(word):
                 continue
-            if len(word) < chars_per_token * tokens(MARKS.sub(" ", word).lower() if NAME.fullmatch(word) else word):
+            parts = PART.findall(word)
+            if len(word) < chars_per_token * tokens(word) and sum(map(len, parts)) < chars_per_token * tokens(" " + " ".join(parts).lower()):
                 start = text.index(word, start)
                 found.append((start, 3, start + len(word), start))
     return sorted(found)

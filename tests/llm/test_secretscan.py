@@ -1,5 +1,9 @@
 """All secrets here are made up for the test."""
 
+import itertools
+import random
+import string
+
 from glucoflow.llm import secretscan
 
 RANDOM = "q7Zp-Xk2vL9sWb4TnR8yHd3M"
@@ -43,3 +47,18 @@ def test_random_strings_with_few_digits_and_plain_names(spark):
     docs = spark.createDataFrame(list(enumerate(random + plain)), "doc_id long, text string")
     got = {r.doc_id: [s.kind for s in r.spans] for r in secretscan.secret_spans(docs).collect()}
     assert got == {k: ["random"] if k < len(random) else [] for k in got}
+
+
+def test_names_of_code_and_paths_are_not_random():
+    """Several hundred made-up names in the usual styles; nearly all random strings are still found."""
+    tokens = secretscan._token_counter(secretscan.read_ranks())
+    words = ["http", "server", "config", "utf8", "parser", "texture", "buffer", "x86", "queue", "index", "font", "scale", "json", "2d"]
+    names = ["cpython/pull/112717/files/readme", "src/main/java/com/example/MyService", "_B32_DECODE_DOCSTRING", "12137_94301_58659_5867e+4", "0123456789abcdefABCDEF"]
+    for some in itertools.islice(itertools.permutations(words, 5), 0, None, 2000):
+        names += ["_".join(some).upper(), "-".join(some), "/".join(some), "".join(w.capitalize() for w in some), "/".join(map(str.capitalize, some))]
+    assert len(names) > 500
+    assert [n for n in names if secretscan.find_spans(n, tokens)] == []
+    rng = random.Random(1)
+    for letters in (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/"):
+        strings = ["".join(rng.choices(letters, k=24)) for _ in range(500)]
+        assert sum(bool(secretscan.find_spans(s, tokens)) for s in strings) >= 495
