@@ -30,6 +30,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: So many chunks and pieces a worker remembers before it starts anew.
 REMEMBERED = 400_000
+#: Longer ones, such as sentences of text without spaces, hardly recur and are forgotten at once.
+LONGEST = 32
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -98,7 +100,12 @@ class Encoder:
         for p, e in zip(unknown, self.model.encode_batch_fast(unknown, add_special_tokens=False)):
             self.pieces[p] = array("i", e.ids).tobytes()
         self.chunks.update((c, b"".join(map(self.pieces.__getitem__, p))) for c, p in parts.items())
-        return [b"".join(map(self.chunks.__getitem__, c)) for c in cut]
+        found = [b"".join(map(self.chunks.__getitem__, c)) for c in cut]
+        for known, added in ((self.chunks, new), (self.pieces, unknown)):
+            for c in added:
+                if len(c) > LONGEST:
+                    del known[c]
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -41,17 +41,25 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (out >> np.uint64(64 - BITS)).astype(np.int32).ravel(), bounds * 4
 
 
-def fit_ftrl(rows: list[tuple[np.ndarray, int]], passes: int = 4, alpha: float = 0.1, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1, seed: int = 7) -> np.ndarray:
+def count_features(indices: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of a text and how often each occurs; beyond ``most``, those of least hash."""
+    at, times = np.unique(indices, return_counts=True)
+    if len(at) > most:
+        chosen = np.sort(np.argsort((at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20), kind="stable")[:most])
+        at, times = at[chosen], times[chosen]
+    return at.astype(np.int32), times.astype(np.int32)
+
+
+def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, alpha: float = 0.1, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1, seed: int = 7) -> np.ndarray:
     """Weights of an FTRL-proximal logistic regression; the last one is the intercept.
 
-    ``rows`` are pairs of feature indices, repeated as they occur, and a label 0 or 1.
+    ``rows`` are distinct feature indices, how often each occurs, and a label 0 or 1.
     """
     z, n = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1)
     weigh = lambda z, n: np.where(np.abs(z) <= l1, 0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2))
     made = []
-    for indices, label in rows:
-        at, times = np.unique(indices, return_counts=True)
-        made.append((np.append(at, 2**BITS), np.append(times * (SCALE / max(1, len(indices))), 1.0), label))
+    for at, times, label in rows:
+        made.append((np.append(at, 2**BITS), np.append(times * (SCALE / max(1, times.sum())), 1.0), label))
     rng = np.random.default_rng(seed)
     for k in (k for _ in range(passes) for k in rng.permutation(len(made))):
         at, value, label = made[k]
@@ -62,10 +70,11 @@ def fit_ftrl(rows: list[tuple[np.ndarray, int]], passes: int = 4, alpha: float =
     return weigh(z, n)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", per_label: int = 3000) -> np.ndarray:
-    """Fit weights on a bounded sample: about ``per_label`` documents of each label.
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", per_label: int = 3000, per_text: int = 16384) -> np.ndarray:
+    """Fit weights on a bounded sample: about ``per_label`` documents of each label, ``per_text`` distinct features of each.
 
-    Ids whose rows in ``labels`` disagree are left out. Only feature indices reach the driver. Without
+    Ids whose rows in ``labels`` disagree are left out; of documents that share an id, the one whose text
+    comes first is taken. Only the counts of features reach the driver, however long texts are. Without
     labelled documents all weights are 0 and every score is 0.5.
     """
     agreed = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other AND label IN (0, 1)")
@@ -73,17 +82,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 
     def run(batches):
         for batch in batches:
-            at = 0
+            labels = iter(batch.column(1).to_pylist())
             for indices, bounds in _features(batch.column(0)):
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(indices))
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, len(lists)), lists], ["label", "indices"])
-                at += len(lists)
-
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("text", F.col("label").cast("int"), "id")
-    rows = sample.orderBy(F.xxhash64("id"), "text").drop("id").mapInArrow(run, "label int, indices array<int>").toArrow()
-    indices = rows["indices"].combine_chunks()
-    values, bounds = indices.values.to_numpy(), indices.offsets.to_numpy()
-    return fit_ftrl([(values[a:b], y) for a, b, y in zip(bounds, bounds[1:], rows["label"].to_pylist())])
+                made = [(*count_features(indices[a:b], per_text), next(labels)) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate((pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32()))], ["at", "times", "label"])
+
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    sample = sample.groupBy("id").agg(F.min("text").alias("text"), F.min("label").cast("int").alias("label"))
+    rows = sample.orderBy(F.xxhash64("id")).select("text", "label").mapInArrow(run, "at array<int>, times array<int>, label int").toArrow()
+    return fit_ftrl([(at.values.to_numpy(), times.values.to_numpy(), label.as_py()) for at, times, label in zip(*rows.columns)])
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,6 +24,15 @@ def test_same_ids_as_tiktoken_on_random_text(reference):
     assert [list(memoryview(x).cast("i")) for x in ids] == [reference.encode_ordinary(t) for t in texts]
 
 
+def test_text_without_spaces_is_not_remembered(reference):
+    """Made-up runs of characters, each met once."""
+    encode, rng = byte_bpe.Encoder(byte_bpe.read_ranks()), random.Random(2)
+    for _ in range(5):
+        texts = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(200)) for _ in range(20)] + ["short words"] * 2
+        assert [list(memoryview(x).cast("i")) for x in encode(texts)] == [reference.encode_ordinary(t) for t in texts]
+    assert set(encode.chunks) == {"short", " words"}
+
+
 def test_round_trip_with_offsets(spark, reference):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").withColumn("ids", F.lit("clash"))
     encoded = byte_bpe.encode(docs)

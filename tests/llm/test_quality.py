@@ -24,6 +24,15 @@ def test_model_on_held_out_documents(spark):
     assert {r.score for r in quality_model.score_quality(odd, none).collect()} == {0.5}
 
 
+def test_long_texts_and_repeated_ids_add_bounded_features(spark):
+    at, times = quality_model.count_features(np.repeat(np.arange(50000), 2), 1000)
+    assert len(at) == 1000 and set(times) == {2} and (np.diff(at) > 0).all() and at.max() > 40000
+    docs = [(1, "good text here"), (2, "BAD $$ text"), (3, None)]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 1)], "doc_id long, quality int")
+    fit = lambda rows: quality_model.fit_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert (fit(docs) == fit(docs * 50 + [(1, "more text that comes later")])).all() and fit(docs).any()
+
+
 def test_scores_do_not_depend_on_neighbouring_rows(spark):
     weights = np.random.default_rng(5).normal(size=2**quality_model.BITS + 1)
     rows = [(1, "one"), (2, ""), (3, "two words"), (4, None), (5, "three"), (6, "and four more words")]
