@@ -43,14 +43,16 @@ def number_rows(df: DataFrame, keys, order: Sequence[Column], chunk, out: str =
     d, CHUNK, added = _chunked(df, chunk)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w) - 1)
-    counts = d.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (
-        d.join(offsets, [*keys, CHUNK])
-        .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_rn", "_off", *([CHUNK] if added else []))
-    )
+    return number_from_places(d, keys, CHUNK, "_rn", out).drop("_rn", *([CHUNK] if added else []))
+
+
+def number_from_places(df: DataFrame, keys, chunk: str, place: str, out: str = "seq") -> DataFrame:
+    """Add ``out``: the 0-based position of each row in its key, from its ``place`` in its chunk."""
+    keys = _keys(keys)
+    counts = df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return df.join(offsets, [*keys, chunk]).withColumn(out, (F.col("_off") + F.col(place)).cast("long")).drop("_off")
 
 
 def fill_linear(df: DataFrame, keys, pos: str, value: str, chunk, out: str | None = None) -> DataFrame:

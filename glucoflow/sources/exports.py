@@ -9,7 +9,7 @@ map-side combining, so a reading copied many times never gathers its copies in o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucoflow.functions.devicetime import nan_to_null, parse_device_ts, unreadable_reason
@@ -88,9 +88,14 @@ def collapse_copies(lines: DataFrame, value_cols, carry=("upload_id",)) -> DataF
     return picked.select(*keys, *carry, F.col("received_at").alias("copy_received_at"), "copy_row_index", "cal_day")
 
 
-def number_copies(distinct_rows: DataFrame) -> DataFrame:
-    """Number collapsed rows per patient (``seq``) in the order of a full clean."""
-    return _sequence(distinct_rows)
+def _copy_order() -> list[Column]:
+    """A clean table's order within a patient."""
+    return [F.col("ts"), F.col("copy_received_at"), F.col("upload_id"), F.col("copy_row_index").desc()]
+
+
+def place_copies(distinct_rows: DataFrame) -> DataFrame:
+    """Add ``place``: the 0-based position of collapsed rows in their patient's day, in the order of a full clean."""
+    return distinct_rows.withColumn("place", (F.row_number().over(Window.partitionBy("patient_id", "cal_day").orderBy(*_copy_order())) - 1).cast("long"))
 
 
 def _sequence(distinct_rows: DataFrame) -> DataFrame:
@@ -100,8 +105,7 @@ def _sequence(distinct_rows: DataFrame) -> DataFrame:
     rows are stored first: the export lines are scanned, parsed and shuffled once.
     """
     distinct_rows = cut_lineage(distinct_rows)
-    order = [F.col("ts"), F.col("copy_received_at"), F.col("upload_id"), F.col("copy_row_index").desc()]
-    return number_rows(distinct_rows, "patient_id", order, "cal_day", out="seq")
+    return number_rows(distinct_rows, "patient_id", _copy_order(), "cal_day", out="seq")
 
 
 def distinct_readings(cgm_rows: DataFrame) -> DataFrame:
