@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoflow.operators import insulin, ranges
-from glucoflow.plans.ingest import pump_events, readings
-from glucoflow.session import cut_lineage, new_path
+from glucoflow.plans.ingest import placed_readings, pump_events
+from glucoflow.session import cut_lineage, new_path, stored
 from glucoflow.sources import exports
 from glucoflow.sources.tables import read_table
 from glucoflow.sources.textio import write_lines
@@ -38,15 +38,12 @@ def invalid_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolated_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings with missing glucose filled linearly by reading position."""
-    return ranges.interpolate_readings(readings(spark, data_dir)).select("patient_id", "seq", "ts", "glucose", "filled")
+    return ranges.interpolate_readings(placed_readings(spark, data_dir)).select("patient_id", "seq", "ts", "glucose", "filled")
 
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept readings with pump mode, part of day and glucose bands."""
-    r = readings(spark, data_dir, keep_day=True, materialize=True)
-    sw = _switches(spark, data_dir)
-    bad = ranges.invalid_days(ranges.daily_row_counts(r), sw)
-    return ranges.classify_readings(r, sw, bad)
+    return ranges.classify_readings(placed_readings(spark, data_dir), stored(_switches(spark, data_dir), "switches"))
 
 
 def days_per_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +95,7 @@ def daily_time_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glucose_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean glucose, its spread and the glucose management indicator per patient and pump mode."""
-    return ranges.glucose_variability(cut_lineage(classified_readings(spark, data_dir)))
+    return ranges.glucose_variability(classified_readings(spark, data_dir))
 
 
 def ambulatory_glucose_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +110,9 @@ def daily_insulin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hypoglycemia_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of low glucose that last 15 minutes or more, per patient."""
-    return ranges.low_glucose_episodes(readings(spark, data_dir, keep_day=True))
+    return low_episodes(placed_readings(spark, data_dir))
+
+
+def low_episodes(placed: DataFrame) -> DataFrame:
+    """The spells of low glucose in placed readings, whose order in the day is all that they need."""
+    return ranges.low_glucose_episodes(placed.withColumnRenamed("place", "seq"))
