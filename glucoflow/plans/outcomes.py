@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glucoflow.operators import outcomes, ranges, sensors
 from glucoflow.plans.ingest import pump_events, readings
 from glucoflow.plans.meals import MealJob
-from glucoflow.plans.time_in_range import classified_readings, hypoglycemia_episodes
+from glucoflow.plans.time_in_range import classified_readings, hypoglycemia_episodes, low_episodes
 from glucoflow.session import cut_lineage
 
 
@@ -25,7 +25,7 @@ def low_glucose_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dose_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a dose left glucose in range, or too low, by glucose at the meal and carbohydrate."""
     job = MealJob(spark, data_dir, require_bolus=True)
-    return outcomes.dose_outcomes(job.windows, job.anchors, hypoglycemia_episodes(spark, data_dir))
+    return outcomes.dose_outcomes(job.windows, job.anchors, low_episodes(job.readings))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from conftest import sf_dir
-from glucoflow.plans import ingest, meals, time_in_range
+from glucoflow.plans import ingest, meals, outcomes, time_in_range
 from glucoflow.session import ensure_checkpoint_dir
 
 
@@ -14,7 +14,7 @@ def lines(spark):
     return spark.read.parquet(f"{sf_dir('sf0.01')}/cgm_rows.parquet").count()
 
 
-@pytest.mark.parametrize("job", [time_in_range.classified_readings, meals.reference_no_meal_windows])
+@pytest.mark.parametrize("job", [time_in_range.classified_readings, meals.reference_no_meal_windows, outcomes.dose_outcomes])
 def test_bytes_kept_per_line(spark, lines, job):
     folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
     held = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
