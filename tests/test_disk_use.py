@@ -14,7 +14,7 @@ def lines(spark):
     return spark.read.parquet(f"{sf_dir('sf0.01')}/cgm_rows.parquet").count()
 
 
-@pytest.mark.parametrize("job", [time_in_range.classified_readings, meals.reference_no_meal_windows, outcomes.dose_outcomes])
+@pytest.mark.parametrize("job", [time_in_range.classified_readings, meals.reference_no_meal_windows, meals.meal_window_yield, outcomes.dose_outcomes])
 def test_bytes_kept_per_line(spark, lines, job):
     folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
     held = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
