@@ -115,3 +115,24 @@ def test_staged_features_equal_column_features(spark, feats):
         for name in wf.CLUSTERING_FEATURES:
             want = feats[i][name]
             assert (row[name] is None and want is None) or row[name] == pytest.approx(want), (i, name)
+
+
+def test_spectrum_of_mixed_lengths_and_missing_values(spark):
+    """Windows of several lengths share a batch; a missing value leaves only its own window without magnitudes."""
+    from pyspark.sql import functions as F
+
+    rows = [([1.0, 2.0, 4.0],), ([1.0, None, 4.0],), (None,), ([],), ([3.0, 5.0],), ([7.0, 2.0, 4.0],)]
+    df = spark.createDataFrame(rows, "v array<double>").coalesce(1)
+    got = [r[0] for r in df.select(wf.fourier_magnitudes(F.col("v"))).collect()]
+    assert got[1:4] == [[None] * 3, [], []]
+    for k in (0, 4, 5):
+        assert got[k] == pytest.approx(list(np.abs(np.fft.fft(rows[k][0]))))
+
+
+def test_spectrum_is_computed_for_whole_batches(spark):
+    """No array function runs a loop inside a loop for each window."""
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([([1.0, 2.0],)], "v array<double>")
+    plan = wf.with_window_features(df, F.col("v"), []).select("fft_2")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "cos(" not in plan.lower()
