@@ -36,6 +36,20 @@ def duck():
     return con
 
 
+def bytes_moved(df):
+    """Bytes that the shuffles of ``df`` have written, after running it."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return total
+
+
 def _norm(v):
     if v is None:
         return None

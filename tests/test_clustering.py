@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from conftest import bytes_moved
 from glucoflow.operators import clustering as cl
 from glucoflow.operators import quality as q
 
@@ -171,3 +172,11 @@ def test_quality_metrics_match_numpy(spark):
     assert e[None] == pytest.approx(ent_total / n)
     assert p[None] == pytest.approx(pur_top / n)
     assert not math.isnan(s[None])
+
+
+def test_neighbour_search_copies_the_points_that_look_not_those_found(spark):
+    rng = np.random.default_rng(2)
+    table = lambda n: spark.createDataFrame([(k, *map(float, x)) for k, x in enumerate(rng.normal(0, 1, (n, 5)))], ["id", *PC])
+    few, many = table(50), table(5000)
+    pairs = cl.close_pairs(few.hint("shuffle_hash"), many, 1.2, PC).groupBy("id").count()
+    assert bytes_moved(pairs) < 200 * 5000

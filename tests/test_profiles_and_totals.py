@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import bytes_moved
 from glucoflow.operators import episodes, insulin, ranges
 
 
@@ -55,20 +56,6 @@ def test_stretches_equal_a_scan_of_each(spark):
     assert {r.start_ts: r.window_values for r in found} == want and len(want) > 3
 
 
-def bytes_moved(df):
-    """Bytes that the shuffles of ``df`` have written, after running it."""
-    df.collect()
-    nodes, total = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName().endswith("QueryStage"):
-            nodes.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            total += node.metrics().apply("dataSize").value()
-        nodes += [node.children().apply(k) for k in range(node.children().size())]
-    return total
-
-
 def test_stretches_move_each_reading_once(spark):
     rows = [(p, k, datetime(2024, 5, 1) + timedelta(minutes=5 * k), float(k)) for p in range(8) for k in range(2880)]
     series = spark.createDataFrame(rows, "patient_id long, seq long, ts timestamp_ntz, glucose double").withColumn("cal_day", F.to_date("ts"))
