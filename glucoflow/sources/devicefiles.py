@@ -51,7 +51,10 @@ def read_export(
     columns fails the read.
     """
     names = [f"c{k}" for k in range(max_columns + 1)]
-    cells = spark.read.option("multiLine", True).option("escape", '"').schema(", ".join(f"{c} string" for c in names)).csv(paths)
+    # The schema has a column that is never read. Spark then picks columns by place and takes lines of any width as they
+    # are; otherwise each line narrower than the schema raises an error inside the parser, which costs ten times the parsing.
+    schema = ", ".join(f"{c} string" for c in [*names, "unread"])
+    cells = spark.read.options(multiLine=True, escape='"', columnPruning=True).schema(schema).csv(paths)
     path = F.col("_metadata.file_path")
     lines = stored(
         cells.select(
@@ -67,7 +70,8 @@ def read_export(
     )
     wanted = LINE_TITLES | titles
     plain = F.transform("cells", lambda c: F.trim(F.ltrim(c, F.lit("\ufeff"))))
-    is_header = F.array_contains(plain, "Date") & F.array_contains(plain, "Time")
+    # Few lines hold the word, so few have their cells trimmed.
+    is_header = F.array_join("cells", ",").contains("Date") & F.array_contains(plain, "Date") & F.array_contains(plain, "Time")
     places = F.struct(*[F.array_position(plain, title).cast("int").alias(name) for title, (name, _) in wanted.items()])
     headers = lines.where(is_header).groupBy("file").agg(F.min_by(places, "line").alias("place"), F.min("line").alias("first"))
     joined = lines.where(~F.coalesce(is_header, F.lit(False))).join(small_side(headers), "file", "left")

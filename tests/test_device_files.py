@@ -72,6 +72,16 @@ def test_files_with_too_many_columns_fail(spark, tmp_path):
         devicefiles.read_export(spark, str(tmp_path / "wide"), devicefiles.CGM_TITLES, F.lit(1), max_columns=3).collect()
 
 
+def test_lines_with_few_columns_are_not_malformed(spark, tmp_path, monkeypatch):
+    """Spark raises an error for each malformed line, which takes far longer than reading it; here it would end the read."""
+    reader = type(spark.read)
+    read = reader.csv
+    monkeypatch.setattr(reader, "csv", lambda self, paths: read(self.option("mode", "FAILFAST"), paths))
+    write(tmp_path / "narrow", "a.csv", [["Date", "Time", "Alarm"], ["1/2/2024", "1:02:03", "low"], ["1/2/2024"]])
+    rows = devicefiles.read_export(spark, str(tmp_path / "narrow"), devicefiles.PUMP_TITLES, F.lit(1)).orderBy("row_index")
+    assert [(r.date_text, r.time_text, r.alarm) for r in rows.collect()] == [("1/2/2024", "1:02:03", "low"), ("1/2/2024", None, None)]
+
+
 def test_import_writes_clean_and_quarantined_lines(spark, tmp_path):
     write(tmp_path / "cgm", "a.csv", [["Date", "Time", "Sensor Glucose (mg/dL)"], ["1/2/2024", "1:02:03", "100"], ["1/2/2024", "1:02:03", "100"], ["13/2/2024", "1:02:03", "90"], ["1/2/2024", "0:57:03", ""]])
     write(tmp_path / "pump", "a.csv", [["Alarm", "Time", "Date", "BWZ Carb Input (grams)"], ["", "1:00:00", "1/2/2024", "45"], ["", "24:00:00", "1/2/2024", "45"]])
