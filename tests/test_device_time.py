@@ -1,6 +1,8 @@
 """Hand-made device times; the odd ones are made up for the test."""
 
+from conftest import sf_dir
 from glucoflow.functions.devicetime import parse_device_ts, unreadable_reason
+from glucoflow.sources.exports import cgm_lines
 from pyspark.sql import functions as F
 
 
@@ -27,3 +29,8 @@ def test_texts_that_a_cast_alone_would_take_are_unreadable(spark):
 def test_each_line_is_matched_once(spark):
     """Every job parses every line, so its text is matched by one expression."""
     assert str(parse_device_ts(F.col("d"), F.col("t"))).lower().count("rlike(") == 1
+
+
+def test_leaving_out_unreadable_lines_parses_none_twice(spark):
+    lines = cgm_lines(spark.read.parquet(f"{sf_dir('sf0.001')}/cgm_rows.parquet"))
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
